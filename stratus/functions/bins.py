@@ -39,7 +39,12 @@ def right_closed_bin(c, edges=RAIN_EDGES) -> Column:
 
 def bin_label(bin_id, labels=RAIN_LABELS) -> Column:
     """The label of a bin id; NULL for a NULL id."""
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), col(bin_id) + 1)
+    b = col(bin_id)
+    expr = None
+    for i, text in enumerate(labels):
+        expr = F.when(b == F.lit(i), F.lit(text)) if expr is None else \
+            expr.when(b == F.lit(i), F.lit(text))
+    return expr
 
 
 def bin_table(spark: SparkSession, edges=RAIN_EDGES, labels=RAIN_LABELS) -> DataFrame:
