@@ -8,16 +8,18 @@ import pytest
 
 from conftest import duck, rows
 from stratus.compare import diff_rows
-from stratus.plans import stations, stations_sql, weather, weather_sql
+from stratus.plans import fares, fares_sql, models, stations, stations_sql, weather, weather_sql
 
 
 def _pairs():
     out = []
-    for module, sql_module in ((weather, weather_sql), (stations, stations_sql)):
+    for modules, sql_module in (((weather,), weather_sql), ((stations,), stations_sql),
+                                ((fares, models), fares_sql)):
         for name in dir(sql_module):
             if name.endswith("_SQL") and name.isupper():
                 query = name[:-4].lower()
-                out.append((query, getattr(module, query), getattr(sql_module, name)))
+                fn = next(getattr(m, query) for m in modules if hasattr(m, query))
+                out.append((query, fn, getattr(sql_module, name)))
     return out
 
 
