@@ -36,7 +36,7 @@ def order_hash(key, seed: int | str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
 
 
-def test_size(n: int, fraction: float) -> int:
+def holdout_size(n: int, fraction: float) -> int:
     """ceil(fraction * n), computed exactly (0.2 is taken as 1/5, not its binary value)."""
     f = Fraction(str(fraction))
     return -((-n * f.numerator) // f.denominator)
@@ -66,7 +66,7 @@ def find_cut(df: DataFrame, key: str, seed: int | str, fraction: float) -> Split
                   .count().orderBy("p").collect())
         if n is None:
             n = sum(r["count"] for r in counts)
-            k = test_size(n, fraction)
+            k = holdout_size(n, fraction)
             if k == 0:
                 return SplitCut(n, 0, None, None)
         running = below

@@ -20,6 +20,10 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NU
 
 _TEXT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+# Files write NULL as an empty unquoted field and the empty string as "".  On
+# reading, the reader's own null token is set to text that never occurs, so an
+# unquoted empty field still reads as NULL while "" stays an empty string.
+_READ_NULL_TOKEN = "\u0000<null>\u0000"
 
 
 def missing_token(c: Column) -> Column:
@@ -37,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> Data
     """Read a CSV with a header into ``schema``; missing tokens become NULL first."""
     st = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in st.fields])
-    raw = spark.read.options(**_TEXT_OPTIONS).option("emptyValue", "").schema(text).csv(path)
+    raw = (spark.read.options(**_TEXT_OPTIONS).option("nullValue", _READ_NULL_TOKEN)
+           .option("emptyValue", "").schema(text).csv(path))
     cols = []
     for f in st.fields:
         c = F.col(f.name)

@@ -77,8 +77,9 @@ def observations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines appended so far, with their reasons."""
     return spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING") \
-        .parquet(f"{out_dir}/quarantine")
+        .parquet(f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason")
 
 
 def _observation_schema(spark: SparkSession):
