@@ -80,6 +80,48 @@ def moments(df: DataFrame, features: list[str], label: str, by: str | None = Non
     return out
 
 
+def central_moments(df: DataFrame, cols: list[str], by: str) -> dict[object, tuple]:
+    """Per group: n, means and population covariance matrix of ``cols``.
+
+    One aggregation of Spark's numerically stable ``avg`` and ``covar_pop``
+    (pairwise-merged co-moments), so large offsets such as calendar years do
+    not cancel digits away.
+    """
+    k = len(cols)
+    x = [F.col(c).cast("double") for c in cols]
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
+    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(k) for j in range(i, k)]
+    out = {}
+    for r in df.groupBy(by).agg(*aggs).collect():
+        mean = np.array([r[f"m{i}"] or 0.0 for i in range(k)])
+        cov = np.zeros((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] or 0.0
+        out[r[by]] = (int(r["n"]), mean, cov)
+    return out
+
+
+def standardized_moments(n: int, mean: np.ndarray, cov: np.ndarray, center: np.ndarray,
+                         scale: np.ndarray) -> Moments:
+    """Gram moments of [1, z] and y, z = (x - center) / scale, from a group's central moments.
+
+    ``mean`` and ``cov`` cover the features followed by the label (last).
+    """
+    d = len(center)
+    u = (mean[:d] - center) / scale               # mean of z in this group
+    czz = cov[:d, :d] / np.outer(scale, scale)    # covariance of z
+    czy = cov[:d, d] / scale
+    my = mean[d]
+    g = np.zeros((d + 1, d + 1))
+    g[0, 0] = n
+    g[0, 1:] = g[1:, 0] = n * u
+    g[1:, 1:] = n * (czz + np.outer(u, u))
+    zy = np.concatenate([[n * my], n * (czy + u * my)])
+    yy = n * (cov[d, d] + my * my)
+    return Moments(n, g, zy, float(yy))
+
+
 def solve_ols(m: Moments) -> np.ndarray:
     """Least-squares weights [intercept, features...]."""
     w, *_ = np.linalg.lstsq(m.gram, m.zy, rcond=None)
@@ -175,27 +217,29 @@ def sgd_shard(rows, w0: np.ndarray, eta0: float, epochs: int, seed: int) -> tupl
     """Sequential SGD on one shard of (features..., label) rows, one row per step.
 
     Step size eta0 / (1 + t / n); returns the average of the last epoch's
-    iterates and the shard's row count.
+    iterates and the shard's row count.  The loop runs on plain floats: one
+    step is a handful of multiply-adds.
     """
-    z = np.asarray(rows, dtype=float)
-    n = len(z)
+    data = np.asarray(rows, dtype=float).tolist()
+    n = len(data)
     if n == 0:
         return w0.copy(), 0
-    rng = np.random.default_rng(seed)
+    order_rng = np.random.default_rng(seed)
     w = [float(v) for v in w0]
     d = len(w)
+    feats = range(1, d)
     avg = [0.0] * d
     t = 0
     for epoch in range(epochs):
         last = epoch == epochs - 1
-        for i in rng.permutation(n):
-            r = z[i]
+        for i in order_rng.permutation(n).tolist():
+            r = data[i]
             pred = w[0]
-            for j in range(1, d):
+            for j in feats:
                 pred += w[j] * r[j - 1]
-            g = 2.0 * (pred - r[d - 1]) * eta0 / (1.0 + t / n)
+            g = 2.0 * (pred - r[-1]) * eta0 / (1.0 + t / n)
             w[0] -= g
-            for j in range(1, d):
+            for j in feats:
                 w[j] -= g * r[j - 1]
             t += 1
             if last:

@@ -62,8 +62,9 @@ def find_cut(df: DataFrame, key: str, seed: int | str, fraction: float) -> Split
     k = None
     scope = hashed
     while True:
-        counts = (scope.groupBy(F.substring(_HASH, 1, prefix_len).alias("p"))
-                  .count().orderBy("p").collect())
+        # At most 16**3 rows per step: sorted here rather than by a Spark sort.
+        counts = sorted(scope.groupBy(F.substring(_HASH, 1, prefix_len).alias("p"))
+                        .count().collect(), key=lambda r: r["p"])
         if n is None:
             n = sum(r["count"] for r in counts)
             k = holdout_size(n, fraction)

@@ -53,8 +53,8 @@ MINIBATCHES = 64
 MINIBATCH_ETA = 0.1
 MINIBATCH_EPOCHS = 60
 SGD_SHARD_ROWS = 50_000
-SGD_ROUNDS = 3
-SGD_EPOCHS = 2
+SGD_ROUNDS = 1
+SGD_EPOCHS = 3
 SGD_ETA = 0.005
 RESIDUAL_GROUPS = 10
 
@@ -118,16 +118,45 @@ class FareStudy:
 
 
 def prepare_from(rows: DataFrame) -> FareStudy:
-    """Split rows -> standardized rows and per-split moments (two aggregations)."""
-    scaler = fit_scaler(rows.where(F.col("split") == "train"))
+    """Split rows -> standardized rows and per-split moments, from one aggregation.
+
+    The per-split means and covariances of the features and the label give the
+    training scaler (mean, population deviation) and the Gram moments of the
+    standardized features in both splits.
+    """
+    stats = reg.central_moments(rows, FEATURES + [LABEL], by="split")
+    d = len(FEATURES)
+    if "train" in stats:
+        _, mean, cov = stats["train"]
+        center = mean[:d]
+        scale = np.sqrt(np.clip(np.diag(cov)[:d], 0.0, None))
+        scale[scale == 0] = 1.0
+    else:
+        center, scale = np.zeros(d), np.ones(d)
+    scaler = Scaler({f: float(center[i]) for i, f in enumerate(FEATURES)},
+                    {f: float(scale[i]) for i, f in enumerate(FEATURES)})
+    moments = {k: reg.standardized_moments(n, m, c, center, scale)
+               for k, (n, m, c) in stats.items()}
+    empty = reg.Moments(0, np.zeros((d + 1, d + 1)), np.zeros(d + 1), 0.0)
     scaled = rows.select("*", *scaler.exprs())
-    m = reg.moments(scaled, Z, LABEL, by="split")
-    empty = reg.Moments(0, np.zeros((5, 5)), np.zeros(5), 0.0)
-    return FareStudy(scaled, scaler, m.get("train", empty), m.get("test", empty))
+    return FareStudy(scaled, scaler, moments.get("train", empty), moments.get("test", empty))
+
 
+def prepare(spark: SparkSession, base_dir: str, store: bool = False) -> FareStudy:
+    return prepare_rows(model_rows_from(fares.trips(spark, base_dir)), store)
 
-def prepare(spark: SparkSession, base_dir: str) -> FareStudy:
-    return prepare_from(model_rows(spark, base_dir))
+
+def prepare_rows(features: DataFrame, store: bool = False) -> FareStudy:
+    """Split model rows and prepare the study.
+
+    With ``store`` the model rows are first written as a compact table in the
+    shared folder, so analyses that make many passes (all seven fits, the
+    comparison) read six columns instead of recomputing the trip lineage.
+    """
+    if store:
+        spark = features.sparkSession
+        features = stored(spark, features, run_folder(spark, "fare_model_features"))
+    return prepare_from(exact_split(features, "key", SPLIT_SEED, TEST_FRACTION))
 
 
 def _fit_deterministic(study: FareStudy, name: str) -> np.ndarray:
@@ -352,7 +381,7 @@ def _standardized(m: reg.Moments, mu: np.ndarray, s: np.ndarray) -> reg.Moments:
 
 def cv_alpha_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold cross-validation of the Ridge and Lasso penalties on training rows."""
-    study = prepare(spark, base_dir)
+    study = prepare(spark, base_dir, store=True)
     folds = _fold_moments(study)
     results = {("ridge", a): [] for a in CV_RIDGE_ALPHAS}
     results.update({("lasso", a): [] for a in CV_LASSO_ALPHAS})
@@ -433,7 +462,7 @@ def _leaderboard(study: FareStudy) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven models ranked on test RMSE, then test MAE; rank 1 is the best."""
-    per = _leaderboard(prepare(spark, base_dir))
+    per = _leaderboard(prepare(spark, base_dir, store=True))
     return _ranked(per).select("rank", "model", "test_rmse", "test_mae", "test_r2", "best")
 
 
@@ -451,9 +480,7 @@ def fare_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     dropped, single bad values imputed), builds the model rows and split, fits
     all seven models on training rows and ranks them on test RMSE and MAE.
     """
-    cleaned = fares.cleaned_trips(spark, base_dir)
-    study = prepare_from(exact_split(model_rows_from(cleaned), "key", SPLIT_SEED,
-                                     TEST_FRACTION))
+    study = prepare_rows(model_rows_from(fares.cleaned_trips(spark, base_dir)), store=True)
     per = _leaderboard(study)
     return _ranked(per).select("rank", "model", "train_rmse", "test_rmse", "train_mae",
                                "test_mae", "train_r2", "test_r2", "best")

@@ -11,9 +11,33 @@ CLIMATE = "station_climate"
 TRIPS = "fare_trips"
 
 
+_MEASURES = ("min_temp DOUBLE, max_temp DOUBLE, rainfall DOUBLE, evaporation DOUBLE, "
+             "sunshine DOUBLE, wind_gust_dir STRING, wind_gust_speed DOUBLE, "
+             "wind_dir_9am STRING, wind_dir_3pm STRING, wind_speed_9am DOUBLE, "
+             "wind_speed_3pm DOUBLE, humidity_9am DOUBLE, humidity_3pm DOUBLE, "
+             "pressure_9am DOUBLE, pressure_3pm DOUBLE, cloud_9am DOUBLE, cloud_3pm DOUBLE, "
+             "temp_9am DOUBLE, temp_3pm DOUBLE")
+
+# Column names and types of the tables, in stored order.  Reading with a known
+# schema skips the footer-reading job that schema inference needs.
+SCHEMAS = {
+    WEATHER: (f"record_id BIGINT, obs_date DATE, location STRING, {_MEASURES}, "
+              "rain_today STRING, rain_tomorrow STRING, ingested_at TIMESTAMP_NTZ"),
+    FEED: "file_name STRING, line_no BIGINT, line STRING",
+    COORDS: "location STRING, lat DOUBLE, lon DOUBLE",
+    CLIMATE: "location STRING, climate STRING",
+    TRIPS: ("key STRING, pickup_datetime TIMESTAMP_NTZ, passenger_count BIGINT, "
+            "pickup_longitude DOUBLE, pickup_latitude DOUBLE, dropoff_longitude DOUBLE, "
+            "dropoff_latitude DOUBLE, fare_amount DOUBLE"),
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """One table stored as ``<base_dir>/<name>.parquet``, read with its known schema."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -28,4 +52,4 @@ def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     stored result instead of recomputing the lineage.
     """
     write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
