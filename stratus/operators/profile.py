@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.functions.values import is_present, nan_to_null
+from stratus.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType,
                  T.ByteType, T.DecimalType)
@@ -75,17 +76,26 @@ def duplicate_listing(df: DataFrame, id_col: str) -> DataFrame:
 # ---------------------------------------------------------------- numeric summaries
 
 def numeric_summary(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
-                    names: list[str], label: str = "variable", with_std: bool = True) -> DataFrame:
+                    names: list[str], label: str = "variable", with_std: bool = True,
+                    unbounded: tuple[str, ...] = ()) -> DataFrame:
     """One row per named expression: n, mean, std, min, percentiles..., max.
 
     ``variables`` maps a row label to a numeric expression; NULL and NaN are
     missing.  Percentiles are exact, linearly interpolated at 0-based position
-    p * (n - 1).  All statistics come from one aggregation.
+    p * (n - 1).  Moments and the percentiles of rounded readings come from one
+    aggregation (Spark's exact percentile keeps one entry per distinct value,
+    few for readings in fixed steps); variables named in ``unbounded`` (ids,
+    continuous values) get theirs from bounded-memory refinement instead.
     """
+    picked = exact_quantiles(df, {k: variables[k] for k in unbounded}, percentiles) \
+        if unbounded else {}
     structs = []
     for name, expr in variables.items():
         v = nan_to_null(expr.cast("double"))
-        pct = F.percentile(v, percentiles)
+        if name in picked:
+            pct = F.array(*[F.lit(x).cast("double") for x in picked[name]])
+        else:
+            pct = F.percentile(v, percentiles)
         fields = [F.lit(name).alias(label), F.count(v).alias("n"), F.avg(v).alias("mean")]
         if with_std:
             fields.append(F.stddev_samp(v).alias("std"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.geo import NYC_BOX, in_box
+from stratus.operators.quantiles import exact_quantiles
 
 FLAGS = ["fare_bad", "passenger_bad", "pickup_bad", "dropoff_bad"]
 MAX_PASSENGERS = 6
@@ -68,23 +69,29 @@ def box_fences(df: DataFrame, variables: dict[str, Column], approx_accuracy: int
                k: float = 1.5) -> DataFrame:
     """Box-plot fences and outlier counts per variable over its non-NULL values.
 
-    Quartiles are exact (linear at p * (n - 1)) or, with ``approx_accuracy``,
-    from Spark's quantile sketch with rank error at most n / accuracy.  The
-    quartiles (two numbers per variable) are taken to the driver and the
-    outlier counts come from a second single aggregation.
+    Quartiles are exact (linear at p * (n - 1), by bounded-memory refinement,
+    since coordinates and distances have nearly as many distinct values as
+    rows) or, with ``approx_accuracy``, from Spark's quantile sketch with rank
+    error at most n / accuracy.  The quartiles (two numbers per variable) are
+    taken to the driver and the outlier counts come from one more aggregation.
     """
-    aggs = []
-    for name, expr in variables.items():
-        v = expr.cast("double")
-        q = (F.percentile_approx(v, [0.25, 0.75], approx_accuracy) if approx_accuracy
-             else F.percentile(v, [0.25, 0.75]))
-        aggs += [F.count(v).alias(f"{name}__n"), q.alias(f"{name}__q")]
-    first = df.agg(*aggs).first()
+    if approx_accuracy:
+        aggs = []
+        for name, expr in variables.items():
+            v = expr.cast("double")
+            aggs += [F.count(v).alias(f"{name}__n"),
+                     F.percentile_approx(v, [0.25, 0.75], approx_accuracy).alias(f"{name}__q")]
+        first = df.agg(*aggs).first()
+        quartiles = {name: first[f"{name}__q"] for name in variables}
+        counts = {name: int(first[f"{name}__n"]) for name in variables}
+    else:
+        quartiles = exact_quantiles(df, variables, [0.25, 0.75])
+        counts = None
     structs = []
     for name, expr in variables.items():
         v = expr.cast("double")
-        q = first[f"{name}__q"]
-        n = F.lit(int(first[f"{name}__n"])).cast("bigint")
+        q = quartiles[name]
+        n = (F.lit(counts[name]) if counts is not None else F.count(v)).cast("bigint")
         if q is None or q[0] is None:
             none = F.lit(None).cast("double")
             structs.append(F.struct(F.lit(name).alias("variable"), n.alias("n"),

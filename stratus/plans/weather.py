@@ -160,7 +160,8 @@ def describe_all(spark: SparkSession, base_dir: str) -> DataFrame:
     numeric = profile.numeric_columns(obs.select(*cols))
     text = [c for c in cols if c not in numeric]
     nums = profile.numeric_summary(obs, {c: F.col(c) for c in numeric}, DESCRIBE_PERCENTILES,
-                                   ["p25", "p50", "p75"], label="column")
+                                   ["p25", "p50", "p75"], label="column",
+                                   unbounded=("record_id",))
     texts = profile.text_summary(obs.withColumn("obs_date", F.date_format("obs_date",
                                                                           "yyyy-MM-dd")), text)
     null_long, null_str, null_dbl = (F.lit(None).cast(t) for t in ("bigint", "string", "double"))

@@ -201,3 +201,22 @@ def test_csv_round_trip_keeps_spaces_and_nulls(spark):
     csv.write_csv(df, path)
     back = rows(csv.read_csv(spark, path, schema))
     assert sorted(back, key=lambda r: r[1]) == [tuple(r) for r in data]
+
+
+def test_exact_quantiles_refine_like_numpy(spark, monkeypatch):
+    from stratus.operators import quantiles
+    monkeypatch.setattr(quantiles, "EXACT_ROWS", 50)
+    rng = np.random.default_rng(11)
+    hot = np.full(700, 3.25)
+    spread = rng.normal(0, 1, 900)
+    wide = np.array([-1e300, 1e300, 7.5e-300, float("nan")])
+    vals = np.concatenate([hot, spread, wide, rng.integers(0, 5, 400).astype(float)])
+    df = spark.createDataFrame([(float(v), float(v) * 2 if i % 3 else None)
+                                for i, v in enumerate(vals)], "a DOUBLE, b DOUBLE")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = quantiles.exact_quantiles(df, {"a": F.col("a"), "b": F.col("b")}, probs)
+    a = vals[~np.isnan(vals)]
+    b = np.array([v * 2 for i, v in enumerate(vals) if i % 3 and not np.isnan(v)])
+    for name, ref in (("a", a), ("b", b)):
+        want = np.quantile(ref, probs, method="linear")
+        assert np.allclose(got[name], want, rtol=1e-12, atol=0), name
