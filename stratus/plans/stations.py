@@ -7,7 +7,7 @@ before any lookup, so each join sees a few rows per station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.places import lookup_key, place_name
@@ -35,6 +35,15 @@ def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
         .orderBy("first_record_id")
 
 
+def station_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled reports per reported station name, largest first (ties by name)."""
+    counts = _obs(spark, base_dir).where(F.col(LABEL).isNotNull()).groupBy("location") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    # One aggregated row per station name.
+    w = Window.orderBy(F.desc("n"), F.asc("location"))
+    return counts.withColumn("rank", F.row_number().over(w)).orderBy("rank")
+
+
 def split_place_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display name of each reported name, split at its first inner capital."""
     return _obs(spark, base_dir).select("location").distinct() \

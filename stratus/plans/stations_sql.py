@@ -16,6 +16,12 @@ SELECT location, MIN(record_id) AS first_record_id, CAST(COUNT(*) AS BIGINT) AS
 FROM weather_obs GROUP BY location ORDER BY first_record_id
 """
 
+STATION_VALUE_COUNTS_SQL = """
+SELECT location, CAST(COUNT(*) AS BIGINT) AS n,
+  CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, location) AS INTEGER) AS rank
+FROM weather_obs WHERE rain_tomorrow IS NOT NULL GROUP BY location
+"""
+
 SPLIT_PLACE_NAME_SQL = f"""
 SELECT location, {_place('location')} AS place_name FROM (SELECT DISTINCT location FROM weather_obs)
 """

@@ -54,14 +54,23 @@ def _writer(out_dir: str):
     return write
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-               max_files_per_trigger: int = 1, file_pattern: str | None = None) -> None:
+               max_files_per_trigger: int = 1, file_pattern: str | None = None,
+               state_store: str | None = ROCKSDB_STATE) -> None:
     """Process every line available under ``source`` and stop.
 
     Call again with the same ``out_dir`` and ``checkpoint`` after new files
     arrive, or after a failure: only unprocessed files are read and no line
-    is lost or loaded twice.
+    is lost or loaded twice.  The de-duplication state holds one key per
+    distinct line ever seen, so it is kept in RocksDB (on local disk, with
+    snapshots in the checkpoint) rather than in executor memory; a restarted
+    query keeps the provider recorded in its checkpoint.
     """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     query = (_parsed(feed_stream(spark, source, max_files_per_trigger, file_pattern))
              .writeStream.foreachBatch(_writer(out_dir))
              .option("checkpointLocation", checkpoint)
