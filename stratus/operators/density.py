@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.session import shared_dir
+
 GRID_POINTS = 200
 # Kernel terms further than this many bandwidths from a grid point are below
 # exp(-50) of the kernel's peak and are not evaluated.
@@ -77,7 +79,11 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
     kernel, then summed per (group, point) with partial aggregation.  With
     ``binned`` the values are snapped to bins of ``BIN_FRACTION * h`` first,
     which bounds the work by the bin count instead of the distinct values.
+    The weighted values are checkpointed (the session's checkpoint folder must
+    be shared by the cluster), so the scan and shuffle of the observations
+    happen once however many branches read them.
     """
+    shared_dir(values.sparkSession)
     if binned:
         stats = _curves(values.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("n"), F.stddev_samp(v).alias("sd"),
@@ -87,13 +93,15 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
         weighted = (values.join(F.broadcast(stats), groups)
                     .withColumn("_bin", F.floor((F.col(v) - F.col("x0")) / width))
                     .groupBy(*groups, "_bin")
-                    .agg(F.count(F.lit(1)).alias("w"), F.avg(v).alias("val")))
+                    .agg(F.count(F.lit(1)).alias("w"), F.avg(v).alias("val"))
+                    .checkpoint())
         reach = BINNED_REACH
     else:
-        # The raw values are read once: curve statistics come from the
-        # (group, value, weight) counts, whose shuffle is reused by the plan.
+        # The raw values are read once: the (group, value, weight) counts are
+        # checkpointed to the shared folder and the curve statistics, the
+        # spreading and the grid all start from them.
         weighted = values.groupBy(*groups, v).agg(F.count(F.lit(1)).alias("w")) \
-            .withColumnRenamed(v, "val")
+            .withColumnRenamed(v, "val").checkpoint()
         first_pass = weighted.groupBy(*groups).agg(
             F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("val")) / F.sum("w")).alias("mean"),
             F.min("val").alias("lo"), F.max("val").alias("hi"))
