@@ -322,6 +322,8 @@ def _shard_fitter(start: np.ndarray, rnd: int):
     """The per-shard SGD step of one round, as a function of the shard's rows."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["_shard"].iloc[0])
+        # Rows arrive in shuffle order; sorting by key makes a retried task repeat the same fit.
+        pdf = pdf.sort_values("key", kind="stable")
         wt, m = reg.sgd_shard(pdf[Z + [LABEL]].to_numpy(), start, SGD_ETA, SGD_EPOCHS,
                               seed=1000 * rnd + shard)
         return pd.DataFrame([[shard, m] + list(wt)],
@@ -340,7 +342,7 @@ def _parallel_sgd_fit(study: FareStudy) -> np.ndarray:
     shards = max(2, math.ceil(n / SGD_SHARD_ROWS))
     train = study.rows.where(F.col("split") == "train") \
         .withColumn("_shard", F.pmod(F.xxhash64("key", F.lit(5)), F.lit(shards))) \
-        .select("_shard", *Z, LABEL)
+        .select("_shard", "key", *Z, LABEL)
     w = np.zeros(len(TERMS))
     schema = "shard INT, n BIGINT, " + ", ".join(f"w{i} DOUBLE" for i in range(len(TERMS)))
     for rnd in range(SGD_ROUNDS):

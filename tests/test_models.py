@@ -248,3 +248,14 @@ def test_leaderboard_ranks_all_models(spark, folder):
     assert list(board["rank"]) == list(range(1, 8))
     assert board.best.sum() == 1 and board.loc[board["rank"] == 1, "best"].all()
     assert (np.diff(board.test_rmse) >= 0).all()
+
+
+def test_parallel_sgd_repeats_under_other_partitioning(spark, folder):
+    first = _coefs(models.parallel_sgd(spark, folder))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = _coefs(models.parallel_sgd(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.array_equal(first, again)
