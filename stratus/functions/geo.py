@@ -14,12 +14,21 @@ EARTH_RADIUS_KM = 6371.0088
 NYC_BOX = {"lat_min": 40.49, "lat_max": 40.92, "lon_min": -74.27, "lon_max": -73.68}
 
 
+def box_predicate(lat, lon, box=NYC_BOX) -> Column:
+    """Plain range test of a point; NULL for a NULL coordinate.
+
+    Use it in filters: a filter drops NULL rows anyway, and plain comparisons
+    reach the Parquet scan as pushed filters (row groups outside the box are
+    skipped).
+    """
+    lat, lon = col(lat), col(lon)
+    return (lat.between(box["lat_min"], box["lat_max"])
+            & lon.between(box["lon_min"], box["lon_max"]))
+
+
 def in_box(lat, lon, box=NYC_BOX) -> Column:
     """True inside the box, False outside, never NULL (a NULL coordinate is outside)."""
-    lat, lon = col(lat), col(lon)
-    inside = (lat.between(box["lat_min"], box["lat_max"])
-              & lon.between(box["lon_min"], box["lon_max"]))
-    return F.coalesce(inside, F.lit(False))
+    return F.coalesce(box_predicate(lat, lon, box), F.lit(False))
 
 
 def manhattan_km(lat1, lon1, lat2, lon2) -> Column:

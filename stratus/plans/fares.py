@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.geo import in_box, trip_distance_km
+from stratus.functions.geo import box_predicate, trip_distance_km
 from stratus.operators import quality
 from stratus.session import run_folder
 from stratus.sources.tables import TRIPS, read_table, stored
@@ -27,9 +27,9 @@ def trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inside_city() -> Column:
-    """Both points non-NULL and inside the city box."""
-    return (in_box("pickup_latitude", "pickup_longitude")
-            & in_box("dropoff_latitude", "dropoff_longitude"))
+    """Filter predicate: both points non-NULL and inside the city box."""
+    return (box_predicate("pickup_latitude", "pickup_longitude")
+            & box_predicate("dropoff_latitude", "dropoff_longitude"))
 
 
 def geofenced(spark: SparkSession, base_dir: str) -> DataFrame:
