@@ -16,15 +16,6 @@ RAIN_LABELS = ["(-inf, 0.0]", "(0.0, 1.0]", "(1.0, 5.0]", "(5.0, 10.0]",
                "(10.0, 25.0]", "(25.0, 188.0]"]
 
 
-def interval_label(lo: float, hi: float) -> str:
-    """Text of the interval (lo, hi], numbers written with at least one decimal."""
-    def fmt(v: float) -> str:
-        if math.isinf(v):
-            return "-inf" if v < 0 else "inf"
-        return repr(float(v))
-    return f"({fmt(lo)}, {fmt(hi)}]"
-
-
 def right_closed_bin(c, edges=RAIN_EDGES) -> Column:
     """0-based bin id of ``c`` in the bins (edges[i], edges[i+1]]; NULL outside, NULL or NaN."""
     c = col(c)

@@ -11,7 +11,7 @@ one row per station, not one per report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.places import lookup_key, place_name
@@ -26,15 +26,6 @@ def station_counts(obs: DataFrame, key: str = "location", id_col: str = "record_
     return obs.groupBy(key).agg(*aggs)
 
 
-def unique_dimension(dim: DataFrame, key: str) -> DataFrame:
-    """The dimension, checked lazily for duplicate keys: a repeated key fails the job."""
-    dup = F.count(F.lit(1)).over(Window.partitionBy(key))
-    return dim.withColumn("_dup", dup).withColumn(
-        "_dup", F.when(F.col("_dup") > 1, F.raise_error(
-            F.concat(F.lit("duplicate key in dimension: "), F.col(key).cast("string"))))
-        .otherwise(F.lit(None))).drop("_dup")
-
-
 def attach_coordinates(stations: DataFrame, coords: DataFrame, key: str = "location") -> DataFrame:
     """Left join with the gazetteer; a miss or a stored NULL gives NULL lat and lon."""
     c = coords.select(key, "lat", "lon")

@@ -15,17 +15,6 @@ from pyspark.sql import types as T
 from stratus.functions.values import is_present, nan_to_null
 from stratus.operators.quantiles import exact_quantiles
 
-NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType,
-                 T.ByteType, T.DecimalType)
-
-
-def _missing_aware(df: DataFrame, c: str) -> Column:
-    """Column value with NaN turned into NULL for floating columns."""
-    dtype = df.schema[c].dataType
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return nan_to_null(F.col(c))
-    return F.col(c)
-
 
 def _present(df: DataFrame, c: str) -> Column:
     dtype = df.schema[c].dataType

@@ -16,8 +16,6 @@ from stratus.operators import quality
 from stratus.session import run_folder
 from stratus.sources.tables import TRIPS, read_table, stored
 
-TRIP_COLUMNS = ["key", "pickup_datetime", "passenger_count", "pickup_longitude",
-                "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "fare_amount"]
 HIST_BINS = 20
 APPROX_ACCURACY = 2000
 
