@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.session import run_folder
@@ -15,9 +16,13 @@ def load_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     Returns the stored observation table; the quarantine (file_name, line_no,
     line, reason) is written next to it.  A file delivered twice loads once.
     """
-    parsed = feed.parse_lines(feed.distinct_lines(lines))
-    write_table(feed.quarantined(parsed), f"{out_dir}/quarantine")
-    return stored(spark, feed.good_observations(parsed), f"{out_dir}/observations")
+    # Both tables come from the same parsed lines: parse once, write twice.
+    parsed = feed.parse_lines(feed.distinct_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(feed.quarantined(parsed), f"{out_dir}/quarantine")
+        return stored(spark, feed.good_observations(parsed), f"{out_dir}/observations")
+    finally:
+        parsed.unpersist()
 
 
 def observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
