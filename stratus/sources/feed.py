@@ -11,6 +11,8 @@ numeric fields; any other line is quarantined with a reason.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,6 +131,42 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     return staged.select("file_name", "line_no", "line", "reason", *typed)
 
 
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _bare_path(path: str) -> str:
+    """A path without scheme and authority: 'file:/a/b' and 'file:///a/b' give '/a/b'."""
+    return re.sub(_SCHEME, "", path).rstrip("/")
+
+
+def lines_from_files(files: DataFrame, root: str) -> DataFrame:
+    """(file_name, line_no, line) rows from whole-file text rows (``value``, ``path``).
+
+    ``file_name`` is the path relative to ``root``; lines are split on line
+    feeds only, so a carriage return stays at the end of its line, and the
+    empty piece after a final line feed is not a line.  Each station file is
+    one month of one station, so a whole file per row stays small.
+    """
+    prefix = _bare_path(root) + "/"
+    path = F.regexp_replace(F.col("path"), _SCHEME, "")
+    rel = F.when(path.startswith(prefix),
+                 F.substring(path, F.lit(len(prefix) + 1), F.lit(1 << 30))).otherwise(path)
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)) \
+        .otherwise(text)
+    return (files.select(rel.alias("file_name"),
+                         F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+
+
+def read_feed_files(spark, folder: str) -> DataFrame:
+    """Feed lines of every ``*.csv`` file below ``folder``, numbered from 1 per file."""
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+             .text(folder, wholetext=True)
+             .select("value", F.col("_metadata.file_path").alias("path")))
+    return lines_from_files(files, folder)
+
+
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """Feed lines with exact re-deliveries collapsed (map-side, so hot copies stay cheap)."""
     return feed.select("file_name", "line_no", "line").distinct()

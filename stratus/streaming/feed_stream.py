@@ -36,6 +36,20 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1
     return reader.parquet(source)
 
 
+def feed_file_stream(spark: SparkSession, files_glob: str, root: str,
+                     max_files_per_trigger: int = 100) -> DataFrame:
+    """A streaming frame of feed lines from raw station CSV files.
+
+    ``files_glob`` names the files (for example ``<root>/feed/*/*.csv``); each
+    file is read whole and split into numbered lines, ``file_name`` relative
+    to ``root``.
+    """
+    files = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+             .text(files_glob, wholetext=True)
+             .select("value", F.col("_metadata.file_path").alias("path")))
+    return feed.lines_from_files(files, root)
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     return feed.parse_lines(lines.dropDuplicates(["file_name", "line_no", "line"]))
 
@@ -60,18 +74,29 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 def run_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                max_files_per_trigger: int = 1, file_pattern: str | None = None,
                state_store: str | None = ROCKSDB_STATE) -> None:
-    """Process every line available under ``source`` and stop.
+    """Process every line available in the Parquet files under ``source`` and stop.
 
     Call again with the same ``out_dir`` and ``checkpoint`` after new files
     arrive, or after a failure: only unprocessed files are read and no line
-    is lost or loaded twice.  The de-duplication state holds one key per
-    distinct line ever seen, so it is kept in RocksDB (on local disk, with
-    snapshots in the checkpoint) rather than in executor memory; a restarted
-    query keeps the provider recorded in its checkpoint.
+    is lost or loaded twice.
+    """
+    ingest(feed_stream(spark, source, max_files_per_trigger, file_pattern), out_dir,
+           checkpoint, state_store)
+
+
+def ingest(lines: DataFrame, out_dir: str, checkpoint: str,
+           state_store: str | None = ROCKSDB_STATE) -> None:
+    """Run the ingest over a streaming frame of feed lines until no input is left.
+
+    The de-duplication state holds one key per distinct line ever seen, so it
+    is kept in RocksDB (on local disk, with snapshots in the checkpoint) rather
+    than in executor memory; a restarted query keeps the provider recorded in
+    its checkpoint.
     """
+    spark = lines.sparkSession
     if state_store:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
-    query = (_parsed(feed_stream(spark, source, max_files_per_trigger, file_pattern))
+    query = (_parsed(lines)
              .writeStream.foreachBatch(_writer(out_dir))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

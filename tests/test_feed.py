@@ -150,3 +150,39 @@ def test_observation_ingest_stores_table(spark, data_root):
     assert df.columns == feed.OBSERVATION_COLUMNS
     keys = [(r["file_name"], r["line_no"]) for r in df.select("file_name", "line_no").collect()]
     assert len(keys) == len(set(keys)) > 0
+
+
+def _write_station_files(lines: pd.DataFrame, root: str) -> None:
+    for name, group in lines.groupby("file_name"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as fh:
+            fh.write("\n".join(group.sort_values("line_no").line) + "\n")
+
+
+def test_csv_files_read_back_as_lines(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/obs_feed_lines.parquet").toPandas() \
+        .drop_duplicates()
+    root = tempfile.mkdtemp(prefix="feed-files-", dir="/tmp")
+    _write_station_files(lines, root)
+    got = sorted(rows(feed.read_feed_files(spark, root)))
+    assert got == sorted(lines[["file_name", "line_no", "line"]].itertuples(index=False,
+                                                                             name=None))
+
+
+def test_stream_from_csv_files(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/obs_feed_lines.parquet").toPandas() \
+        .drop_duplicates()
+    names = sorted(lines.file_name.unique())
+    run = tempfile.mkdtemp(prefix="feed-file-stream-", dir="/tmp")
+    root, out, ckpt = f"{run}/in", f"{run}/out", f"{run}/ckpt"
+    half = set(names[: len(names) // 2])
+    _write_station_files(lines[lines.file_name.isin(half)], root)
+    feed_stream.ingest(feed_stream.feed_file_stream(spark, f"{root}/feed/*/*.csv", root), out,
+                       ckpt)
+    _write_station_files(lines[~lines.file_name.isin(half)], root)
+    feed_stream.ingest(feed_stream.feed_file_stream(spark, f"{root}/feed/*/*.csv", root), out,
+                       ckpt)
+    want_good, want_bad = _expected(lines)
+    assert diff_rows(rows(feed_stream.observations(spark, out)), want_good) == []
+    assert sorted(rows(feed_stream.quarantine(spark, out))) == want_bad
