@@ -444,22 +444,34 @@ def coefficient_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _leaderboard(study: FareStudy) -> DataFrame:
-    """Train and test metrics of all seven models from one pass over the scored rows."""
-    preds = [F.struct(F.lit(name).alias("model"),
-                      (F.col(LABEL) - reg.linear_prediction(study.fit(name), Z)).alias("e"))
-             for name in ALL_MODELS]
-    long = study.rows.select("split", F.col(LABEL),
-                             F.explode(F.array(*preds)).alias("p")).select(
-        "split", LABEL, "p.model", "p.e")
-    e = F.col("e")
-    per = long.groupBy("model").agg(
-        *[x for sp in ("train", "test") for x in (
-            F.sqrt(F.avg(F.when(F.col("split") == sp, e * e))).alias(f"{sp}_rmse"),
-            F.avg(F.when(F.col("split") == sp, F.abs(e))).alias(f"{sp}_mae"),
-            (1 - F.sum(F.when(F.col("split") == sp, e * e))
-             / (F.var_pop(F.when(F.col("split") == sp, F.col(LABEL)))
-                * F.count(F.when(F.col("split") == sp, F.lit(1))))).alias(f"{sp}_r2"))])
-    return per
+    """Train and test RMSE, MAE and R2 of all seven models from one pass over the rows.
+
+    One aggregation per split sums the squared and absolute residuals of every
+    model side by side (no row is repeated per model); the 7 x 2 results are
+    assembled into a small table.
+    """
+    y = F.col(LABEL)
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(y).alias("var_y")]
+    for i, name in enumerate(ALL_MODELS):
+        e = y - reg.linear_prediction(study.fit(name), Z)
+        aggs += [F.sum(e * e).alias(f"sse{i}"), F.sum(F.abs(e)).alias(f"sae{i}")]
+    per_split = {r["split"]: r for r in study.rows.groupBy("split").agg(*aggs).collect()}
+    rows = []
+    for i, name in enumerate(ALL_MODELS):
+        vals = [name]
+        for sp in ("train", "test"):
+            r = per_split.get(sp)
+            if r is None or not r["n"]:
+                vals += [None, None, None]
+                continue
+            n, sse = r["n"], r[f"sse{i}"]
+            sst = r["var_y"] * n
+            vals += [math.sqrt(sse / n), r[f"sae{i}"] / n, 1 - sse / sst if sst > 0 else None]
+        rows.append(tuple(vals))
+    spark = study.rows.sparkSession
+    return spark.createDataFrame(rows, "model STRING, train_rmse DOUBLE, train_mae DOUBLE, "
+                                       "train_r2 DOUBLE, test_rmse DOUBLE, test_mae DOUBLE, "
+                                       "test_r2 DOUBLE")
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
