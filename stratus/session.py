@@ -57,7 +57,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Zips the installed ``stratus`` package into the shared folder and adds it
     with ``addPyFile``, so executor-side code (grouped pandas functions) can
-    import it on any cluster.
+    import it.  When the shared folder is on a distributed file system the
+    package is expected on the executors already (``--py-files``).
     """
     import os
     import zipfile
@@ -65,9 +66,13 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
     folder = run_folder(spark, "pylib")
+    if "://" in folder and not folder.startswith("file:"):
+        # A distributed file system: deploy the package with --py-files instead.
+        _SHIPPED.add(app)
+        return
     local = folder[len("file:"):] if folder.startswith("file:") else folder
+    root = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(local, exist_ok=True)
     target = os.path.join(local, "stratus.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
