@@ -67,10 +67,12 @@ def _curve_grid(stats: DataFrame) -> DataFrame:
     ).withColumn("x", F.col("x0") + F.col("point") * F.col("step"))
 
 
-def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = False) -> DataFrame:
+def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = False,
+                weight: str | None = None) -> DataFrame:
     """Gaussian density per group with Scott's bandwidth, each curve normalized on its own.
 
-    ``values`` holds one row per observation (no NULL or NaN in ``v``).  Per
+    ``values`` holds one row per observation (no NULL or NaN in ``v``), or,
+    with ``weight``, rows already counted (the exact curves only).  Per
     group: n, h = sample deviation * n^(-1/5); groups with n < 2 or h = 0 are
     skipped.  density_i = sum(exp(-((x_i - v) / h)^2 / 2)) / (n * h * sqrt(2 pi)).
 
@@ -85,6 +87,8 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
     """
     shared_dir(values.sparkSession)
     if binned:
+        if weight:
+            raise ValueError("pre-counted values are supported for the exact curves only")
         stats = _curves(values.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("n"), F.stddev_samp(v).alias("sd"),
             F.min(v).alias("lo"), F.max(v).alias("hi")), groups)
@@ -100,7 +104,8 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
         # The raw values are read once: the (group, value, weight) counts are
         # checkpointed to the shared folder and the curve statistics, the
         # spreading and the grid all start from them.
-        weighted = values.groupBy(*groups, v).agg(F.count(F.lit(1)).alias("w")) \
+        w = F.sum(weight) if weight else F.count(F.lit(1))
+        weighted = values.groupBy(*groups, v).agg(w.alias("w")) \
             .withColumnRenamed(v, "val").checkpoint()
         first_pass = weighted.groupBy(*groups).agg(
             F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("val")) / F.sum("w")).alias("mean"),

@@ -232,31 +232,47 @@ def rain_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
                                       "today_given_tomorrow")
 
 
+def _per_station_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(location, variable, value, n) counts of the present values of ``columns``.
+
+    Reports are counted per station before the climate lookup, so the join
+    sees a few rows per station and value even if the lookup is too large to
+    broadcast and one station sends a large share of all reports.
+    """
+    long = rows.select("location", *columns).unpivot(["location"], columns, "variable", "value")
+    return (long.where(is_present("value"))
+            .groupBy("location", "variable", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
 def climate_cloud_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training reports per cloud value and climate group, morning and afternoon."""
-    rows = with_climate(spark, base_dir, training(spark, base_dir))
-    long = rows.select("climate", *CLOUD).unpivot(["climate"], CLOUD, "variable", "value")
-    return (long.where(is_present("value") & F.col("climate").isNotNull())
+    counts = _per_station_counts(training(spark, base_dir), CLOUD)
+    return (with_climate(spark, base_dir, counts)
+            .where(F.col("climate").isNotNull())
             .groupBy("variable", "value", "climate")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def _density_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = with_climate(spark, base_dir, training(spark, base_dir))
-    return (rows.select("climate", *CONTINUOUS)
-            .unpivot(["climate"], CONTINUOUS, "variable", "v")
-            .where(F.col("climate").isNotNull() & is_present("v")))
+            .agg(F.sum("n").cast("bigint").alias("n")))
 
 
 def climate_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact Gaussian density curve of each continuous measurement per climate group."""
-    return density.grouped_kde(_density_input(spark, base_dir), ["variable", "climate"], "v")
+    counts = _per_station_counts(training(spark, base_dir), CONTINUOUS)
+    weighted = with_climate(spark, base_dir, counts).where(F.col("climate").isNotNull()) \
+        .select("variable", "climate", F.col("value").alias("v"), "n")
+    return density.grouped_kde(weighted, ["variable", "climate"], "v", weight="n")
 
 
 def binned_climate_density(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Density curves from values pre-binned at a fraction of the bandwidth."""
-    return density.grouped_kde(_density_input(spark, base_dir), ["variable", "climate"], "v",
-                               binned=True)
+    """Density curves from values pre-binned at a fraction of the bandwidth.
+
+    Meant for continuous, high-volume values: each report is binned where it
+    is read (the climate lookup is a map-side join), so no per-value table is
+    built.
+    """
+    rows = with_climate(spark, base_dir, training(spark, base_dir))
+    values = (rows.select("climate", *CONTINUOUS)
+              .unpivot(["climate"], CONTINUOUS, "variable", "v")
+              .where(F.col("climate").isNotNull() & is_present("v")))
+    return density.grouped_kde(values, ["variable", "climate"], "v", binned=True)
 
 
 def approx_station_rainfall_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
