@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.session import run_folder
 from stratus.sources import feed
@@ -29,3 +30,13 @@ def observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the raw CSV feed lines into typed daily observations, quarantining bad lines."""
     return load_feed(spark, read_table(spark, base_dir, FEED),
                      run_folder(spark, "observation_ingest"))
+
+
+def feed_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why feed lines were rejected: distinct bad lines and files per reason."""
+    bad = feed.quarantined(feed.parse_lines(feed.distinct_lines(read_table(spark, base_dir,
+                                                                           FEED))))
+    return (bad.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_distinct("file_name").alias("n_files"))
+            .orderBy("reason"))

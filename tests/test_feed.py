@@ -186,3 +186,16 @@ def test_stream_from_csv_files(spark, data_root):
     want_good, want_bad = _expected(lines)
     assert diff_rows(rows(feed_stream.observations(spark, out)), want_good) == []
     assert sorted(rows(feed_stream.quarantine(spark, out))) == want_bad
+
+
+def test_quarantine_report(spark, data_root):
+    folder = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{folder}/obs_feed_lines.parquet").toPandas()
+    _, bad = _expected(lines)
+    want = {}
+    for file_name, _, _, reason in bad:
+        n, files = want.get(reason, (0, set()))
+        want[reason] = (n + 1, files | {file_name})
+    got = {r["reason"]: (r["n_lines"], r["n_files"])
+           for r in feed_plan.feed_quarantine_report(spark, folder).collect()}
+    assert got == {k: (n, len(f)) for k, (n, f) in want.items()}
