@@ -34,7 +34,7 @@ from stratus.functions.values import nan_to_null
 BUCKETS = 4096
 # A range with at most this many rows is finished by an exact value count
 # (ranked on the executors; one row per target reaches the driver).
-EXACT_ROWS = 1_000_000
+EXACT_ROWS = 2_000
 
 
 def _long(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
