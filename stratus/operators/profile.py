@@ -25,40 +25,85 @@ def _present(df: DataFrame, c: str) -> Column:
 
 # ---------------------------------------------------------------- copies
 
+def _canonical(df: DataFrame, c: str) -> Column:
+    """The value as grouping compares it: one NaN, and -0.0 equal to 0.0."""
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)) \
+            .otherwise(col)
+    return col
+
+
+def _with_content_hash(df: DataFrame, content: list[str]) -> DataFrame:
+    """Add _h1, _h2: two 64-bit hashes of the row content (NULL marked per column).
+
+    Rows that grouping treats as equal always get equal hashes; unequal rows
+    rarely do, and every hash group is re-checked on full content.
+    """
+    parts = []
+    for c in content:
+        parts += [F.col(c).isNull(), _canonical(df, c)]
+    return df.withColumn("_h1", F.xxhash64(F.lit(17), *parts)) \
+        .withColumn("_h2", F.xxhash64(F.lit(91), *parts))
+
+
+def _hashed_counts(df: DataFrame, id_col: str):
+    """(content columns, rows with hashes, row count per 128-bit content hash)."""
+    content = [c for c in df.columns if c != id_col]
+    hashed = _with_content_hash(df, content)
+    counts = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    return content, hashed, counts
+
+
+def _confirmed(content: list[str], hashed: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows whose content hash repeats: the only ones shuffled with full content."""
+    repeated = counts.where(F.col("_n") > 1).select("_h1", "_h2")
+    return hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+
+
 def copy_groups(df: DataFrame, id_col: str) -> DataFrame:
-    """Groups of rows equal in every column except ``id_col``.
+    """Groups of two or more rows equal in every column except ``id_col``.
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN, and compares
-    text exactly.  One row per group: size, smallest id.
+    text exactly.  One row per group: size, smallest id.  Rows are first
+    grouped by a 128-bit content hash, so the shuffle carries two hashes and a
+    count instead of whole rows; only rows whose hash repeats are shuffled
+    with their full content to confirm the copies exactly.
     """
-    content = [c for c in df.columns if c != id_col]
-    return df.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"),
-                                    F.min(id_col).alias("first_" + id_col))
+    content, hashed, counts = _hashed_counts(df, id_col)
+    return _confirmed(content, hashed, counts).groupBy(*content) \
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_" + id_col)) \
+        .where(F.col("copies") > 1)
 
 
 def duplicate_summary(df: DataFrame, id_col: str) -> DataFrame:
     """One row: n_rows, n_duplicates (sum of size - 1 over copy groups), n_groups (size > 1)."""
-    groups = copy_groups(df, id_col)
-    return groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"),
-        F.count_if(F.col("copies") > 1).cast("bigint").alias("n_groups"))
+    content, hashed, counts = _hashed_counts(df, id_col)
+    groups = _confirmed(content, hashed, counts).groupBy(*content) \
+        .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    zero = F.lit(0).cast("bigint")
+    rows_part = counts.agg(F.sum("_n").cast("bigint").alias("n_rows"),
+                           zero.alias("n_duplicates"), zero.alias("n_groups"))
+    copies_part = groups.agg(zero.alias("n_rows"),
+                             F.sum(F.col("copies") - 1).cast("bigint").alias("n_duplicates"),
+                             F.count(F.lit(1)).cast("bigint").alias("n_groups"))
+    both = rows_part.unionByName(copies_part)
+    return both.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c)
+                      for c in ("n_rows", "n_duplicates", "n_groups")])
 
 
 def duplicate_listing(df: DataFrame, id_col: str) -> DataFrame:
     """One row per copy group of two or more rows: first id, size, all ids ascending.
 
-    The table is shuffled once by content; the group size comes from a window
-    over that partitioning and the final grouping reuses it, so single rows are
-    dropped before any list is built.
+    Only rows whose 128-bit content hash repeats are shuffled with their full
+    content; the exact grouping then lists the ids of each confirmed group.
     """
-    content = [c for c in df.columns if c != id_col]
-    sized = (df.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*content)))
-             .where(F.col("copies") > 1))
-    return (sized.groupBy(*content)
+    content, hashed, counts = _hashed_counts(df, id_col)
+    return (_confirmed(content, hashed, counts).groupBy(*content)
             .agg(F.min(id_col).alias("first_" + id_col),
-                 F.first("copies").cast("bigint").alias("copies"),
+                 F.count(F.lit(1)).cast("bigint").alias("copies"),
                  F.sort_array(F.collect_list(id_col)).alias(id_col + "s"))
+            .where(F.col("copies") > 1)
             .select("first_" + id_col, "copies", id_col + "s"))
 
 

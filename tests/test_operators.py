@@ -220,3 +220,15 @@ def test_exact_quantiles_refine_like_numpy(spark, monkeypatch):
     for name, ref in (("a", a), ("b", b)):
         want = np.quantile(ref, probs, method="linear")
         assert np.allclose(got[name], want, rtol=1e-12, atol=0), name
+
+
+def test_copies_treat_nan_and_signed_zero_as_equal(spark):
+    # Made-up rows: copies that differ only in NaN payload position or the sign of zero.
+    data = [(1, float("nan"), 0.0, None, "a"), (2, float("nan"), -0.0, None, "a"),
+            (3, 1.5, 0.0, "x", "a"), (4, 1.5, 0.0, "x", "a"), (5, 1.5, 0.0, "x", "a "),
+            (6, None, None, None, None), (7, None, None, None, None)]
+    df = spark.createDataFrame(data, "id BIGINT, a DOUBLE, b DOUBLE, c STRING, d STRING")
+    r = profile.duplicate_summary(df, "id").first()
+    assert (r["n_rows"], r["n_duplicates"], r["n_groups"]) == (7, 3, 3)
+    groups = sorted(rows(profile.duplicate_listing(df, "id")))
+    assert groups == [(1, 2, [1, 2]), (3, 2, [3, 4]), (6, 2, [6, 7])]
