@@ -113,7 +113,7 @@ class FareStudy:
 
     def fit(self, name: str) -> np.ndarray:
         if name not in self.fits:
-            self.fits[name] = _fit_deterministic(self, name)
+            self.fits[name] = _fit_model(self, name)
         return self.fits[name]
 
 
@@ -159,7 +159,7 @@ def prepare_rows(features: DataFrame, store: bool = False) -> FareStudy:
     return prepare_from(exact_split(features, "key", SPLIT_SEED, TEST_FRACTION))
 
 
-def _fit_deterministic(study: FareStudy, name: str) -> np.ndarray:
+def _fit_model(study: FareStudy, name: str) -> np.ndarray:
     m = study.train
     if name == "ols":
         return reg.solve_ols(m)
