@@ -4,8 +4,9 @@ A byte-level vocabulary with the usual split pattern never joins text across the
 before a word.  A text is therefore cut there into units such as `` word,`` and line feeds, and
 its tokens are those of its units.  Which vocabulary strings encode alone as one token is
 worked out once, before the job starts; units among them count one token without any merging.
-Only other units go to the tokenizer library, each distinct one once per worker while the
-worker's bounded memory of units lasts.  Texts with white space outside ASCII or with a special
+Only other units are merged, each distinct one once per worker while the worker's bounded memory
+of units lasts.  Where the vocabulary numbers its tokens in the order of its merges, its faster
+twin library merges them.  Texts with white space outside ASCII or with a special
 string of the vocabulary go to the library whole, as do all texts for other kinds of vocabulary.
 """
 
@@ -29,6 +30,10 @@ REMEMBERED_UNITS = 1_000_000
 _WIDE_SPACE = (rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|"
                rb"\xe3\x80\x80")
 
+#: The split pattern of byte-level vocabularies.
+_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
+          r"\s+(?!\S)|\s+")
+
 
 def read_vocabulary(path: str) -> tuple[str, bytes]:
     """Kind and content of a tokenizer file, to be sent along with a job."""
@@ -56,6 +61,7 @@ class Vocabulary:
                             and not before.get("add_prefix_space"))
             special = [re.escape(x["content"].encode()) for x in made.get("added_tokens") or ()]
             self.whole = re.compile(b"|".join([_WIDE_SPACE, *special]))
+            self.merger, self.token_bytes = _rank_merger(made) if self.by_unit else (None, None)
         elif kind == ".model":
             from sentencepiece import SentencePieceProcessor
 
@@ -78,6 +84,38 @@ class Vocabulary:
             return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
         return self.tokenizer.encode(texts, num_threads=1)
 
+    def _merged(self, data: np.ndarray, start: np.ndarray, end: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some units, and how many each has."""
+        blank = wa._SPACE[data[end - 1]] if self.merger else np.ones(len(start), bool)
+        spaces = self.encode(wa.slices(data, start[blank], end[blank]).to_pylist())
+        counts = np.zeros(len(start), np.int64)
+        counts[blank] = [len(x) for x in spaces]
+        if self.merger and not blank.all():
+            # One call merges all: units part before a space, and a line feed parts the others.
+            start, end = start[~blank], end[~blank]
+            marked = data[start] != 32
+            stop = np.cumsum(end - start + marked)
+            begin = stop - (end - start)
+            text = np.full(stop[-1], 10, np.uint8)
+            text[_runs(begin, stop)] = data[_runs(start, end)]
+            ids = np.array(self.merger.encode_ordinary(text.tobytes().decode()), np.uint32)
+            size = self.token_bytes[ids]
+            at = np.cumsum(size) - size
+            mark = np.zeros(len(text) + 1, bool)
+            mark[begin[marked] - 1] = True
+            ids, at = ids[~mark[at]], at[~mark[at]]
+            counts[~blank] = np.bincount(np.searchsorted(stop, at, "right"), minlength=len(stop))
+            if not blank.any():
+                return ids, counts
+        else:
+            ids = np.zeros(0, np.uint32)
+        every = np.empty(counts.sum(), np.uint32)
+        of_space = np.repeat(blank, counts)
+        every[of_space] = [i for x in spaces for i in x]
+        every[~of_space] = ids
+        return every, counts
+
     def single_tokens(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and ids of the vocabulary strings that encode alone as one token."""
         if not self.by_unit:
@@ -104,10 +142,7 @@ class Vocabulary:
         inside = at < len(self.units)
         new[inside] = self.units[at[inside]] != names[inside]
         if new.any():
-            texts = wa.slices(data, start[first[new]], end[first[new]]).to_pylist()
-            ids = self.encode(texts)
-            counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            added = np.concatenate([np.asarray(x, np.uint32) for x in ids])
+            added, counts = self._merged(data, start[first[new]], end[first[new]])
             begin = np.cumsum(counts) - counts + len(self.flat)
             self.flat = np.concatenate([self.flat, added])
             into = at[new]
@@ -118,6 +153,38 @@ class Vocabulary:
         return at[of]
 
 
+def _runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The whole numbers of every range ``start:end``, one range after the other."""
+    size = end - start
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _rank_merger(made: dict):
+    """The same merges in the library that ranks tokens by id, and each token's bytes.
+
+    Nothing is returned unless every merge makes a token with a larger id than the one before,
+    which is what makes the two libraries agree.
+    """
+    import tiktoken
+
+    vocabulary = made["model"]["vocab"]
+    merged = [vocabulary["".join(x if isinstance(x, list) else x.split(" "))]
+              for x in made["model"]["merges"]]
+    if merged != sorted(set(merged)) or made["model"].get("ignore_merges"):
+        return None, None
+    # Printable bytes stand for themselves in the file, and the others for 256 and up in turn.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in set(plain)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    special = {x["content"] for x in made.get("added_tokens") or ()}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()
+             if token not in special}
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = [len(x) for x in ranks]
+    return tiktoken.Encoding("units", pat_str=_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={}), sizes
+
+
 def _unit_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return wa.range_hash(wa._BYTE_VALUES[data], start, end)
 
