@@ -31,7 +31,6 @@ from stratus.session import run_folder, ship_package
 from stratus.sources.tables import stored
 
 SHARD_BYTES = 16 << 20
-COUNTED_SHARE = 0.15
 MOST_MATCHES = 8
 BLOCK_DOCS = 4096
 _VERIFY_COST = 20.0
@@ -89,7 +88,7 @@ def _firsts(docs: pa.Table, copies: pa.Table, n: int):
 
 
 def _counted(grams: np.ndarray, share: float) -> np.ndarray:
-    return grams < np.uint64(int(share * 2**64))
+    return grams <= np.uint64(min(int(share * 2**64), 2**64 - 1))
 
 
 def _gram_lists(n: int, share: float, parts: int):
@@ -246,7 +245,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, rows: int
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       n: int = 3, percent: int = 90, shard_bytes: int = SHARD_BYTES,
-                      counted_share: float = COUNTED_SHARE, block_docs: int = BLOCK_DOCS
+                      counted_share: float | None = None, block_docs: int = BLOCK_DOCS
                       ) -> DataFrame:
     """Components of documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
@@ -259,6 +258,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     ship_package(spark)
     folder = run_folder(spark, "jaccard")
+    if counted_share is None:  # enough for the prefixes, most of whose n-grams occur once
+        counted_share = min(1.0, 1.6 * (1 - percent / 100))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = max(1, -(-total // shard_bytes))
     dealt = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
