@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = run_folder(spark, "components")
-    edges = (edges.where("a <> b")
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = stored(spark, edges.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{folder}/edges")
     before = None
     for turn in range(10_000):
         edges = stored(spark, _linked_to_least(_linked_to_least(edges, True), False),
