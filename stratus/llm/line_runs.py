@@ -81,23 +81,24 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def without(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
         out = []
         for value, first in zip(text, starts, strict=True):
+            if first is None:
+                out.append((value, 0))
+                continue
             gone = {i for a in first for i in range(a, a + min_lines)}
             kept, number = [], -1
             for line in value.split("\n"):
                 number += bool(line.strip(" "))
                 if not line.strip(" ") or number not in gone:
                     kept.append(line)
-            out.append(("\n".join(kept) if any(x.strip() for x in kept) else "", len(gone)))
+            out.append(("\n".join(kept) if any(x.strip(" ") for x in kept) else "", len(gone)))
         return pd.DataFrame(out, columns=["text", "removed"])
 
     names = docs.columns
     plain = docs.select(*(F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(names)))
     own_id, own_text = (f"_c{names.index(c)}" for c in (id_col, text_col))
-    joined = plain.join(starts, (plain[own_id] == starts["id"])
-                        & (F.xxhash64(plain[own_text]) == starts["digest"]), "left")
-    touched = (joined.where("_starts is not null")
-               .withColumn("_new", without(F.col(own_text), F.col("_starts"))))
-    both = (touched.withColumn(own_text, F.col("_new.text"))
-            .withColumn("lines_removed", F.col("_new.removed")).drop("_new")
-            .unionByName(joined.where("_starts is null").withColumn("lines_removed", F.lit(0))))
-    return both.select(*(F.col(f"_c{i}").alias(c) for i, c in enumerate(names)), "lines_removed")
+    new = (plain.join(starts, (plain[own_id] == starts["id"])
+                      & (F.xxhash64(plain[own_text]) == starts["digest"]), "left")
+           .withColumn("_new", without(F.col(own_text), F.col("_starts")))
+           .withColumn(own_text, F.col("_new.text")))
+    return new.select(*(F.col(f"_c{i}").alias(c) for i, c in enumerate(names) if c != "lines_removed"),
+                      F.col("_new.removed").alias("lines_removed"))
