@@ -17,8 +17,8 @@ from stratus.llm.components import connected_components, local_components
 from stratus.session import run_folder, ship_package
 from stratus.sources.tables import stored
 
-TABLES = 10
-PROBES = 4
+TABLES = 8
+PROBES = 3
 BLOCK_VECTORS = 4096
 
 
@@ -117,6 +117,8 @@ def _meet(threshold: float, probes: int):
                 keep = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= threshold
                 for earlier in range(table):
                     keep &= ~(codes[x, earlier, :, None] == codes[y, earlier, None, :]).any((1, 2))
+                shared = (codes[x, table, :, None] == codes[y, table, None, :]).any(axis=2)
+                keep &= np.where(shared, codes[x, table], np.iinfo(np.int64).max).min(1) == bucket
                 x, y = x[keep], y[keep]
                 links += np.bincount(x, copies[y], len(ids)).astype(np.int64)
                 links += np.bincount(y, copies[x], len(ids)).astype(np.int64)

@@ -21,7 +21,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ SHARD_BYTES = 16 << 20
 MOST_MATCHES = 8
 BLOCK_DOCS = 4096
 _VERIFY_COST = 20.0
+_STEP = 1 << 20  # pairs looked at in one array operation
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _OTHER = np.uint64(0x9E3779B97F4A7C15)
@@ -237,9 +237,13 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, rows: int
         common = np.rint(block @ dense.T).astype(np.int64)
         row, mine = row[~is_hot], mine[~is_hot]
         n = spread[mine]
-        at = np.repeat(start[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        common += np.bincount(np.repeat(row, n) * width + column[at],
-                              minlength=common.size).reshape(common.shape)
+        upto = np.cumsum(n)
+        flat = common.ravel()
+        cuts = np.searchsorted(upto, np.arange(0, n.sum() + _STEP, _STEP))
+        for a, b in zip(cuts[:-1], np.append(cuts[1:-1], len(n)), strict=True):
+            many, total = n[a:b], int(n[a:b].sum())
+            at = np.repeat(start[mine[a:b]] - np.cumsum(many) + many, many) + np.arange(total)
+            flat += np.bincount(np.repeat(row[a:b], many) * width + column[at], minlength=len(flat))
         yield first, common
 
 

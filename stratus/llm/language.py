@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ UNKNOWN = "und"
 TABLE_BITS = 17
 MAX_TRAINING_DOCS = 20_000
 SWITCH_PENALTY = 8.0
+PART_BYTES = 12 << 20
 _SIZES = (2, 3, 4)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -100,7 +102,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
             counts += np.frombuffer(row.counts, np.float32).reshape(counts.shape)
             scripts += np.frombuffer(row.scripts).reshape(scripts.shape)
     weights = np.zeros((cells, len(names)), np.float32)
-    for i in range(len(_SIZES)):
+    for i in range(len(_SIZES) if names else 0):
         part = slice(i << TABLE_BITS, (i + 1) << TABLE_BITS)
         smooth = counts[:, part] + 0.5
         odds = np.log(smooth / smooth.sum(axis=1, keepdims=True))
@@ -173,6 +175,14 @@ def label_words(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.n
     return found[place]
 
 
+def _parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Cut a batch between texts so that the words labelled together fit in little memory."""
+    size = np.cumsum(pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(False))
+    part = (size - 1) // PART_BYTES
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, batch.num_rows]
+    return [batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text", penalty: float = SWITCH_PENALTY,
                        with_spans: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -194,7 +204,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     def run(batches):
         model = sent.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             scores, lengths, letters = [], [], []
             for words in wa.word_blocks(batch.column("text")):
                 lengths.append(words.word_to - words.word_from)

@@ -37,7 +37,7 @@ def _extended(suffixes: DataFrame, by: int) -> DataFrame:
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.transform(F.split(text, "\n"), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def repeated_line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -26,6 +26,7 @@ from stratus.llm import wordarrays as wa
 from stratus.session import ship_package
 
 REMEMBERED_UNITS = 1_000_000
+UNIT_BLOCK_BYTES = 1 << 20
 #: UTF-8 of the white-space characters outside ASCII.
 _WIDE_SPACE = (rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|"
                rb"\xe3\x80\x80")
@@ -220,7 +221,7 @@ def token_blocks(column: pa.Array, vocabulary: Vocabulary, with_ids: bool):
             yield (at, np.array([len(x) for x in ids], np.int64),
                    np.concatenate([np.asarray(x, np.uint32) for x in ids]) if with_ids else None)
         return
-    for words in wa.word_blocks(column):
+    for words in wa.word_blocks(column, UNIT_BLOCK_BYTES):
         start, end = _units(words)
         at = vocabulary.places(words.data, start, end) if len(start) else np.zeros(0, np.int64)
         counts = vocabulary.counts[at]
