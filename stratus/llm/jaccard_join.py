@@ -239,8 +239,9 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray] | None, rows: int
         n = spread[mine]
         upto = np.cumsum(n)
         flat = common.ravel()
-        cuts = np.searchsorted(upto, np.arange(0, n.sum() + _STEP, _STEP))
-        for a, b in zip(cuts[:-1], np.append(cuts[1:-1], len(n)), strict=True):
+        cuts = np.searchsorted(upto, np.arange(_STEP, n.sum(), _STEP))
+        cuts = np.unique([0, *cuts, len(n)])
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             many, total = n[a:b], int(n[a:b].sum())
             at = np.repeat(start[mine[a:b]] - np.cumsum(many) + many, many) + np.arange(total)
             flat += np.bincount(np.repeat(row[a:b], many) * width + column[at], minlength=len(flat))

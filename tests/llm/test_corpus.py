@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stratus.llm import jaccard_join
 from stratus.llm.embedding_links import similar_embeddings
 from stratus.llm.exact_copies import exact_copies
 from stratus.llm.jaccard_join import similar_documents
@@ -104,6 +105,18 @@ def test_similar_documents_match_all_pairs(spark, texts, n, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_overlaps_count_common_members(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_STEP", 7)
+    rng = np.random.default_rng(2)
+    for high in (30, 300, 10**9):  # many, few and no common members
+        sets = [np.unique(rng.integers(0, high, 20)).astype(np.uint64) for _ in range(40)]
+        want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+        got = np.concatenate([x for _, x in jaccard_join._overlaps(sets, None, 16)])
+        other = np.concatenate([x for _, x in jaccard_join._overlaps(sets[:5], sets, 2)])
+        off = ~np.eye(40, dtype=bool)
+        assert (got[off] == np.array(want)[off]).all() and (other == want[:5]).all()
+
+
 def test_exact_copies_match_plain_grouping(spark, texts):
     groups: dict[str, list] = {}
     for i, text, *_ in texts:
