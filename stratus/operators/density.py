@@ -10,13 +10,9 @@ from pyspark.sql import functions as F
 from stratus.session import shared_dir
 
 GRID_POINTS = 200
-# Kernel terms further than this many bandwidths from a grid point are below
-# exp(-50) of the kernel's peak and are not evaluated.
-EXACT_REACH = 10.0
-# The pre-binned curves snap values to bins of this fraction of the bandwidth
-# (each bin is represented by its mean) and evaluate terms within 7 bandwidths.
+# The pre-binned curves snap values to bins of this fraction of the bandwidth;
+# each bin is represented by its mean.
 BIN_FRACTION = 1.0 / 20.0
-BINNED_REACH = 7.0
 
 
 def crosstab_both_ways(flags: DataFrame, a: str, b: str, a_given: str, b_given: str) -> DataFrame:
@@ -76,9 +72,9 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
     group: n, h = sample deviation * n^(-1/5); groups with n < 2 or h = 0 are
     skipped.  density_i = sum(exp(-((x_i - v) / h)^2 / 2)) / (n * h * sqrt(2 pi)).
 
-    Observations are first reduced to (group, value, weight) counts, and each
-    weighted value is spread only over the grid points within reach of its
-    kernel, then summed per (group, point) with partial aggregation.  With
+    Observations are first reduced to (group, value, weight) counts.  Each
+    weighted value adds to every grid point, however far away, and the terms are
+    summed per (group, point) with partial aggregation.  With
     ``binned`` the values are snapped to bins of ``BIN_FRACTION * h`` first,
     which bounds the work by the bin count instead of the distinct values.
     The weighted values are checkpointed (the session's checkpoint folder must
@@ -99,7 +95,6 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
                     .groupBy(*groups, "_bin")
                     .agg(F.count(F.lit(1)).alias("w"), F.avg(v).alias("val"))
                     .checkpoint())
-        reach = BINNED_REACH
     else:
         # The raw values are read once: the (group, value, weight) counts are
         # checkpointed to the shared folder and the curve statistics, the
@@ -115,17 +110,11 @@ def grouped_kde(values: DataFrame, groups: list[str], v: str, binned: bool = Fal
                                         * (F.col("val") - F.col("mean"))).alias("m2"))
         stats = _curves(first_pass.join(second, groups).withColumn(
             "sd", F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))), groups)
-        reach = EXACT_REACH
     stats_b = F.broadcast(stats)
     spread = weighted.join(stats_b, groups)
-    first = F.greatest(F.lit(0), F.ceil((F.col("val") - reach * F.col("h") - F.col("x0"))
-                                        / F.col("step")).cast("int"))
-    last = F.least(F.lit(GRID_POINTS - 1),
-                   F.floor((F.col("val") + reach * F.col("h") - F.col("x0"))
-                           / F.col("step")).cast("int"))
-    terms = (spread.where(first <= last)
+    terms = (spread
              .select(*groups, "val", "w", "h", "x0", "step",
-                     F.explode(F.sequence(first, last)).alias("point"))
+                     F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))).alias("point"))
              .withColumn("x", F.col("x0") + F.col("point") * F.col("step"))
              .withColumn("t", (F.col("x") - F.col("val")) / F.col("h"))
              .groupBy(*groups, "point")

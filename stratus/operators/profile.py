@@ -162,13 +162,15 @@ def value_counts(df: DataFrame, columns: list[str], missing_group: bool = True)
 def text_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column: count, unique, top (ties to the smallest value), freq."""
     long = df.select(*[F.col(c).cast("string").alias(c) for c in columns]) \
-        .unpivot([], columns, "column", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+        .unpivot([], columns, "column", "value")
+    # Missing values stay a group of their own, so a column without any value keeps its row.
+    counts = long.groupBy("column", "value").agg(F.count("value").alias("n"))
+    known = F.col("value").isNotNull()
     return counts.groupBy("column").agg(
         F.sum("n").cast("bigint").alias("count"),
         F.count("value").cast("bigint").alias("unique"),
-        F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("top"),
-        F.max("n").cast("bigint").alias("freq"))
+        F.min_by("value", F.when(known, F.struct(-F.col("n"), F.col("value")))).alias("top"),
+        F.max(F.when(known, F.col("n"))).cast("bigint").alias("freq"))
 
 
 def missing_profile(df: DataFrame) -> DataFrame:

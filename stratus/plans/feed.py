@@ -18,7 +18,8 @@ def load_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     line, reason) is written next to it.  A file delivered twice loads once.
     """
     # Both tables come from the same parsed lines: parse once, write twice.
-    parsed = feed.parse_lines(feed.distinct_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = feed.settle_keys(feed.parse_lines(feed.distinct_lines(lines))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(feed.quarantined(parsed), f"{out_dir}/quarantine")
         return stored(spark, feed.good_observations(parsed), f"{out_dir}/observations")
@@ -34,8 +35,8 @@ def observation_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Why feed lines were rejected: distinct bad lines and files per reason."""
-    bad = feed.quarantined(feed.parse_lines(feed.distinct_lines(read_table(spark, base_dir,
-                                                                           FEED))))
+    bad = feed.quarantined(feed.settle_keys(feed.parse_lines(feed.distinct_lines(
+        read_table(spark, base_dir, FEED)))))
     return (bad.groupBy("reason")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_distinct("file_name").alias("n_files"))

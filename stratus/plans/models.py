@@ -491,10 +491,12 @@ def fare_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The study end to end on the cleaned trips: features, split, seven models, best one.
 
     Starts from the cleaned trip table (multi-invalid and out-of-city trips
-    dropped, single bad values imputed), builds the model rows and split, fits
+    dropped, single bad values imputed), leaves out trips whose own fare was
+    imputed, as that is no label to learn or score, builds the model rows and split, fits
     all seven models on training rows and ranks them on test RMSE and MAE.
     """
-    study = prepare_rows(model_rows_from(fares.cleaned_trips(spark, base_dir)), store=True)
+    study = prepare_rows(model_rows_from(
+        fares.cleaned_trips(spark, base_dir).where("imputed is null or imputed <> 'fare_amount'")), store=True)
     per = _leaderboard(study)
     return _ranked(per).select("rank", "model", "train_rmse", "test_rmse", "train_mae",
                                "test_mae", "train_r2", "test_r2", "best")

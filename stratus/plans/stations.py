@@ -7,13 +7,14 @@ before any lookup, so each join sees a few rows per station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.places import lookup_key, place_name
 from stratus.operators import enrich
 from stratus.session import run_folder
 from stratus.sources import csv
+from stratus.operators.ranking import global_positions
 from stratus.sources.tables import CLIMATE, COORDS, WEATHER, read_table
 
 LABEL = "rain_tomorrow"
@@ -39,9 +40,9 @@ def station_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled reports per reported station name, largest first (ties by name)."""
     counts = _obs(spark, base_dir).where(F.col(LABEL).isNotNull()).groupBy("location") \
         .agg(F.count(F.lit(1)).alias("n"))
-    # One aggregated row per station name.
-    w = Window.orderBy(F.desc("n"), F.asc("location"))
-    return counts.withColumn("rank", F.row_number().over(w)).orderBy("rank")
+    ranked = global_positions(counts.withColumn("_order", -F.col("n")), ["_order", "location"])
+    return ranked.select("location", "n", (F.col("position") + 1).cast("int").alias("rank")) \
+        .orderBy("rank")
 
 
 def split_place_name(spark: SparkSession, base_dir: str) -> DataFrame:

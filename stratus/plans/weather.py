@@ -19,7 +19,7 @@ from stratus.operators import density, profile
 from stratus.operators.enrich import attach_climate
 from stratus.operators.split import exact_split
 from stratus.session import run_folder
-from stratus.sources.tables import CLIMATE, WEATHER, read_table, stored
+from stratus.sources.tables import as_stored, CLIMATE, WEATHER, read_table, stored
 
 # The 16 measurement columns of a weather report, in table order.
 MEASUREMENTS = ["min_temp", "max_temp", "rainfall", "evaporation", "sunshine",
@@ -177,7 +177,7 @@ def describe_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column: position, type, present and missing values (NaN counts as missing)."""
-    return profile.missing_profile(observations(spark, base_dir))
+    return profile.missing_profile(as_stored(spark, base_dir, WEATHER))
 
 
 def cloud_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def cloud_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 64-bit numeric measurement columns once the rain flags are encoded."""
-    obs = observations(spark, base_dir)
+    obs = as_stored(spark, base_dir, WEATHER)
     encoded = obs.select(*[yes_no_flag(c).alias(c) if c in ("rain_today", TARGET) else F.col(c)
                            for c in obs.columns])
     names = profile.numeric_columns(encoded, exclude=("record_id",))

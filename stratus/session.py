@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "stratus", driver_memory: str | None = None) -> SparkSession:
+                  app_name: str = "stratus", driver_memory: str | None = None,
+                  shared_folder: str | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     builder = SparkSession.builder
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if shared_folder:  # Spark takes this setting only while a session is built
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     return (
         builder.master(master)
         .appName(app_name)

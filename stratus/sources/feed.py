@@ -172,6 +172,19 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
     return feed.select("file_name", "line_no", "line").distinct()
 
 
+KEY_TAKEN = "key_taken"
+
+
+def settle_keys(parsed: DataFrame) -> DataFrame:
+    """Give a reason to good lines whose (file_name, line_no) another good line loads.
+
+    The first line by its bytes loads, so the result never depends on order.
+    """
+    w = Window.partitionBy("file_name", "line_no", F.col("reason").isNull()).orderBy("line")
+    later = F.col("reason").isNull() & (F.row_number().over(w) > 1)
+    return parsed.withColumn("reason", F.when(later, KEY_TAKEN).otherwise(F.col("reason")))
+
+
 def good_observations(parsed: DataFrame) -> DataFrame:
     """One typed row per (file_name, line_no) holding a good line.
 

@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The same table with whatever columns its files have now."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a result as Parquet."""
     df.write.mode(mode).parquet(path)

@@ -50,13 +50,9 @@ def feed_file_stream(spark: SparkSession, files_glob: str, root: str,
     return feed.lines_from_files(files, root)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return feed.parse_lines(lines.dropDuplicates(["file_name", "line_no", "line"]))
-
-
 def _writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = batch.dropDuplicates(["file_name", "line_no", "line"]).persist()
         try:
             good = rows.where(F.col("reason").isNull()).select("line", *feed.OBSERVATION_COLUMNS)
             bad = rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line",
@@ -68,35 +64,24 @@ def _writer(out_dir: str):
     return write
 
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def run_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-               max_files_per_trigger: int = 1, file_pattern: str | None = None,
-               state_store: str | None = ROCKSDB_STATE) -> None:
+               max_files_per_trigger: int = 1000, file_pattern: str | None = None) -> None:
     """Process every line available in the Parquet files under ``source`` and stop.
 
     Call again with the same ``out_dir`` and ``checkpoint`` after new files
     arrive, or after a failure: only unprocessed files are read and no line
     is lost or loaded twice.
     """
-    ingest(feed_stream(spark, source, max_files_per_trigger, file_pattern), out_dir,
-           checkpoint, state_store)
+    ingest(feed_stream(spark, source, max_files_per_trigger, file_pattern), out_dir, checkpoint)
 
 
-def ingest(lines: DataFrame, out_dir: str, checkpoint: str,
-           state_store: str | None = ROCKSDB_STATE) -> None:
+def ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run the ingest over a streaming frame of feed lines until no input is left.
 
-    The de-duplication state holds one key per distinct line ever seen, so it
-    is kept in RocksDB (on local disk, with snapshots in the checkpoint) rather
-    than in executor memory; a restarted query keeps the provider recorded in
-    its checkpoint.
+    The query keeps no state: every batch is appended, and lines that arrive
+    again are resolved by their key when the tables are read.
     """
-    spark = lines.sparkSession
-    if state_store:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
-    query = (_parsed(lines)
+    query = (feed.parse_lines(lines)
              .writeStream.foreachBatch(_writer(out_dir))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -111,9 +96,12 @@ def observations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The quarantined lines appended so far, with their reasons."""
-    return spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING") \
+    """Distinct lines that did not load so far, with their reasons."""
+    bad = spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING") \
         .parquet(f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason")
+    good = (spark.read.schema(_observation_schema(spark)).parquet(f"{out_dir}/observations")
+            .select("file_name", "line_no", "line", F.lit(None).cast("string").alias("reason")))
+    return bad.distinct().unionByName(feed.quarantined(feed.settle_keys(good.distinct())))
 
 
 def _observation_schema(spark: SparkSession):
@@ -124,6 +112,12 @@ def _observation_schema(spark: SparkSession):
 def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the feed table as a stream into a fresh output folder; return the loaded rows."""
     run = run_folder(spark, "feed_stream_ingest")
-    run_ingest(spark, base_dir, f"{run}/out", f"{run}/checkpoint",
-               file_pattern=f"{FEED}.parquet")
+    table = f"{base_dir.rstrip('/')}/{FEED}.parquet"
+    files = spark.read.schema(feed.FEED_SCHEMA).parquet(table).inputFiles()
+    if [x.rsplit("/", 1)[-1] for x in files] == [f"{FEED}.parquet"]:
+        # A stream cannot start from a single file, only from the folder that holds it.
+        run_ingest(spark, base_dir, f"{run}/out", f"{run}/checkpoint",
+                   file_pattern=f"{FEED}.parquet")
+    else:
+        run_ingest(spark, table, f"{run}/out", f"{run}/checkpoint")
     return observations(spark, f"{run}/out")

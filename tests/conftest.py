@@ -24,13 +24,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="stratus-tests")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="stratus-tests",
+                            shared_folder=tempfile.mkdtemp(prefix="stratus-tests-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and \
-            session.sparkContext.getCheckpointDir() is None:
-        path = tempfile.mkdtemp(prefix="stratus-test-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
     yield session
     session.stop()
 

@@ -196,6 +196,20 @@ def test_quarantine_report(spark, data_root):
     for file_name, _, _, reason in bad:
         n, files = want.get(reason, (0, set()))
         want[reason] = (n + 1, files | {file_name})
+    # Every other data line is good; only the first line of each key loads.
+    rejected = {x[:3] for x in bad}
+    good = sorted(set(lines[lines.line_no > 1].itertuples(index=False, name=None)) - rejected)
+    later = [b for a, b in zip(good, good[1:]) if a[:2] == b[:2]]
+    assert later
+    want["key_taken"] = (len(later), {x[0] for x in later})
     got = {r["reason"]: (r["n_lines"], r["n_files"])
            for r in feed_plan.feed_quarantine_report(spark, folder).collect()}
     assert got == {k: (n, len(f)) for k, (n, f) in want.items()}
+
+
+def test_stream_reads_a_table_of_many_files(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/odd/obs_feed_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/obs_feed_lines.parquet")
+    got = feed_stream.feed_stream_ingest(spark, str(tmp_path))
+    want = feed_plan.observation_ingest(spark, f"{data_root}/odd")
+    assert diff_rows(rows(got), rows(want)) == []
