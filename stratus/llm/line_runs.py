@@ -93,6 +93,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             out.append(("\n".join(kept) if any(x.strip(" ") for x in kept) else "", len(gone)))
         return pd.DataFrame(out, columns=["text", "removed"])
 
+    without = without.asNondeterministic()  # a filter on the result would run it twice
     names = docs.columns
     plain = docs.select(*(F.col(f"`{c}`").alias(f"_c{i}") for i, c in enumerate(names)))
     own_id, own_text = (f"_c{names.index(c)}" for c in (id_col, text_col))

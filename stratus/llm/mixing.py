@@ -101,7 +101,7 @@ def topic_of(text: Column, centres: np.ndarray) -> Column:
         rows = _features(pa.array(texts, pa.string()))
         return pd.Series((rows @ centres.T).argmax(axis=1).astype(str))
 
-    return nearest(text)
+    return nearest.asNondeterministic()(text)  # keeps the planner from running it twice
 
 
 def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,
