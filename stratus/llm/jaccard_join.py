@@ -29,7 +29,7 @@ from stratus.llm.components import connected_components, local_components
 from stratus.session import run_folder, ship_package
 from stratus.sources.tables import stored
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 MOST_MATCHES = 8
 BLOCK_DOCS = 4096
 _VERIFY_COST = 20.0
@@ -107,6 +107,7 @@ def _gram_lists(n: int, share: float, parts: int):
         order = np.argsort(part, kind="stable")
         names, at = np.unique(part[order], return_index=True)
         grams, counts = (np.split(x[order], at[1:]) for x in (grams, counts.astype(np.int64)))
+        wa.release_memory()
         return pa.table([pa.array(names), pa.array(np.full(len(names), docs["shard"][0].as_py(),
                                                            np.int32)),
                          pa.array([x.tobytes() for x in grams[:len(names)]], pa.binary()),

@@ -76,6 +76,12 @@ def range_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; a reused Python worker would keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # NumPy's arrays come from the same allocator
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES
                 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, text offsets) of runs of texts; a null is an empty text."""
@@ -91,6 +97,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES
         to = min(max(to, at + 1), len(column))
         yield at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
         at = to
+    release_memory()
 
 
 def word_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
