@@ -25,119 +25,78 @@ def _present(df: DataFrame, c: str) -> Column:
 
 # ---------------------------------------------------------------- copies
 
-def _canonical(df: DataFrame, c: str) -> Column:
-    """The value as grouping compares it: one NaN, and -0.0 equal to 0.0."""
-    col = F.col(c)
-    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-        return F.when(F.isnan(col), F.lit(float("nan"))).when(col == 0, F.lit(0.0)) \
-            .otherwise(col)
-    return col
+def _copy_groups(df: DataFrame, id_col: str, *aggregates: Column) -> DataFrame:
+    """One row per distinct row content (every column except ``id_col``) with its aggregates.
 
-
-def _with_content_hash(df: DataFrame, content: list[str]) -> DataFrame:
-    """Add _h1, _h2: two 64-bit hashes of the row content (NULL marked per column).
-
-    Rows that grouping treats as equal always get equal hashes; unequal rows
-    rarely do, and every hash group is re-checked on full content.
-    """
-    parts = []
-    for c in content:
-        parts += [F.col(c).isNull(), _canonical(df, c)]
-    return df.withColumn("_h1", F.xxhash64(F.lit(17), *parts)) \
-        .withColumn("_h2", F.xxhash64(F.lit(91), *parts))
-
-
-def _hashed_counts(df: DataFrame, id_col: str):
-    """(content columns, rows with hashes, row count per 128-bit content hash)."""
-    content = [c for c in df.columns if c != id_col]
-    hashed = _with_content_hash(df, content)
-    counts = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-    return content, hashed, counts
-
-
-def _confirmed(content: list[str], hashed: DataFrame, counts: DataFrame) -> DataFrame:
-    """Rows whose content hash repeats: the only ones shuffled with full content."""
-    repeated = counts.where(F.col("_n") > 1).select("_h1", "_h2")
-    return hashed.join(repeated, ["_h1", "_h2"], "left_semi")
-
-
-def copy_groups(df: DataFrame, id_col: str) -> DataFrame:
-    """Groups of two or more rows equal in every column except ``id_col``.
-
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN, and compares
-    text exactly.  One row per group: size, smallest id.  Rows are first
-    grouped by a 128-bit content hash, so the shuffle carries two hashes and a
-    count instead of whole rows; only rows whose hash repeats are shuffled
-    with their full content to confirm the copies exactly.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN, and compares text exactly.
+    Copies are combined before the one shuffle, so a large group is no hot key.
     """
-    content, hashed, counts = _hashed_counts(df, id_col)
-    return _confirmed(content, hashed, counts).groupBy(*content) \
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias("first_" + id_col)) \
-        .where(F.col("copies") > 1)
+    return df.groupBy(*[c for c in df.columns if c != id_col]).agg(*aggregates)
 
 
 def duplicate_summary(df: DataFrame, id_col: str) -> DataFrame:
     """One row: n_rows, n_duplicates (sum of size - 1 over copy groups), n_groups (size > 1)."""
-    content, hashed, counts = _hashed_counts(df, id_col)
-    groups = _confirmed(content, hashed, counts).groupBy(*content) \
-        .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    zero = F.lit(0).cast("bigint")
-    rows_part = counts.agg(F.sum("_n").cast("bigint").alias("n_rows"),
-                           zero.alias("n_duplicates"), zero.alias("n_groups"))
-    copies_part = groups.agg(zero.alias("n_rows"),
-                             F.sum(F.col("copies") - 1).cast("bigint").alias("n_duplicates"),
-                             F.count(F.lit(1)).cast("bigint").alias("n_groups"))
-    both = rows_part.unionByName(copies_part)
-    return both.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c)
-                      for c in ("n_rows", "n_duplicates", "n_groups")])
+    groups = _copy_groups(df, id_col, F.count(F.lit(1)).alias("copies"))
+    totals = {"n_rows": F.sum("copies"), "n_duplicates": F.sum(F.col("copies") - 1),
+              "n_groups": F.count_if(F.col("copies") > 1)}
+    return groups.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k)
+                        for k, v in totals.items()])
 
 
 def duplicate_listing(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per copy group of two or more rows: first id, size, all ids ascending.
-
-    Only rows whose 128-bit content hash repeats are shuffled with their full
-    content; the exact grouping then lists the ids of each confirmed group.
-    """
-    content, hashed, counts = _hashed_counts(df, id_col)
-    return (_confirmed(content, hashed, counts).groupBy(*content)
-            .agg(F.min(id_col).alias("first_" + id_col),
-                 F.count(F.lit(1)).cast("bigint").alias("copies"),
-                 F.sort_array(F.collect_list(id_col)).alias(id_col + "s"))
+    """One row per copy group of two or more rows: first id, size, all ids ascending."""
+    return (_copy_groups(df, id_col, F.min(id_col).alias("first_" + id_col),
+                         F.count(F.lit(1)).cast("bigint").alias("copies"),
+                         F.sort_array(F.collect_list(id_col)).alias(id_col + "s"))
             .where(F.col("copies") > 1)
             .select("first_" + id_col, "copies", id_col + "s"))
 
 
 # ---------------------------------------------------------------- numeric summaries
 
+def value_percentiles(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
+                      label: str = "variable") -> DataFrame:
+    """(label, percentiles) per named expression that has any value; NULL and NaN are missing.
+
+    Percentiles are exact, linearly interpolated at 0-based position p * (n - 1).  Rows are
+    counted per value first, so the last step sees each distinct value once, however many
+    rows and tasks there are.  Meant for readings in fixed steps, which have few values.
+    """
+    pairs = [F.struct(F.lit(name).alias(label), nan_to_null(expr.cast("double")).alias("_value"))
+             for name, expr in variables.items()]
+    counts = (df.select(F.inline(F.array(*pairs))).where(F.col("_value").isNotNull())
+              .groupBy(label, "_value").agg(F.count(F.lit(1)).alias("_n")))
+    return counts.groupBy(label).agg(F.percentile("_value", percentiles, F.col("_n"))
+                                     .alias("percentiles"))
+
+
 def numeric_summary(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
                     names: list[str], label: str = "variable", with_std: bool = True,
                     unbounded: tuple[str, ...] = ()) -> DataFrame:
     """One row per named expression: n, mean, std, min, percentiles..., max.
 
     ``variables`` maps a row label to a numeric expression; NULL and NaN are
-    missing.  Percentiles are exact, linearly interpolated at 0-based position
-    p * (n - 1).  Moments and the percentiles of rounded readings come from one
-    aggregation (Spark's exact percentile keeps one entry per distinct value,
-    few for readings in fixed steps); variables named in ``unbounded`` (ids,
-    continuous values) get theirs from bounded-memory refinement instead.
+    missing.  Moments come from one aggregation and percentiles from counts per
+    value; variables named in ``unbounded`` (ids, continuous values) get their
+    percentiles from bounded-memory refinement instead.
     """
-    picked = exact_quantiles(df, {k: variables[k] for k in unbounded}, percentiles) \
-        if unbounded else {}
     structs = []
     for name, expr in variables.items():
         v = nan_to_null(expr.cast("double"))
-        if name in picked:
-            pct = F.array(*[F.lit(x).cast("double") for x in picked[name]])
-        else:
-            pct = F.percentile(v, percentiles)
         fields = [F.lit(name).alias(label), F.count(v).alias("n"), F.avg(v).alias("mean")]
         if with_std:
             fields.append(F.stddev_samp(v).alias("std"))
-        fields.append(F.min(v).alias("min"))
-        fields += [pct[i].alias(names[i]) for i in range(len(percentiles))]
-        fields.append(F.max(v).alias("max"))
-        structs.append(F.struct(*fields))
-    return df.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))
+        structs.append(F.struct(*fields, F.min(v).alias("min"), F.max(v).alias("max")))
+    moments = df.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))
+    picked = value_percentiles(df, {k: v for k, v in variables.items() if k not in unbounded},
+                               percentiles, label)
+    if unbounded:
+        refined = exact_quantiles(df, {k: variables[k] for k in unbounded}, percentiles)
+        picked = picked.unionByName(df.sparkSession.createDataFrame(
+            list(refined.items()), f"`{label}` STRING, percentiles ARRAY<DOUBLE>"))
+    spread = [F.col("percentiles")[i].alias(name) for i, name in enumerate(names)]
+    return moments.join(picked, label, "left").select(
+        label, "n", "mean", *(["std"] if with_std else []), "min", *spread, "max")
 
 
 # ---------------------------------------------------------------- value counts

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.geo import NYC_BOX, in_box
+from stratus.operators.profile import value_percentiles
 from stratus.operators.quantiles import exact_quantiles
 
 FLAGS = ["fare_bad", "passenger_bad", "pickup_bad", "dropoff_bad"]
@@ -43,17 +46,18 @@ def impute_single_invalid(flagged: DataFrame) -> DataFrame:
 
     The fare is replaced by the median of valid fares over kept trips (mean of
     the two middle values for an even count); the passenger count by the lower
-    median of valid counts over kept trips.  Both medians come from one
-    aggregation whose result is a single row of two numbers.
+    median of valid counts over kept trips.  Both medians come from counts per
+    value; one fare and at most six passenger counts reach the driver.
     """
     kept = flagged.where((F.col("n_invalid") <= 1) & ~F.col("pickup_bad") & ~F.col("dropoff_bad"))
-    med = kept.agg(
-        F.percentile(F.when(~F.col("fare_bad"), F.col("fare_amount")), 0.5).alias("fare_med"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY "
-               "CASE WHEN NOT passenger_bad THEN passenger_count END)").alias("pax_med"),
-    ).first()
-    fare_med = med["fare_med"]
-    pax_med = None if med["pax_med"] is None else int(med["pax_med"])
+    fares = value_percentiles(kept.where(~F.col("fare_bad")), {"fare": F.col("fare_amount")},
+                              [0.5]).first()
+    fare_med = fares["percentiles"][0] if fares else None
+    counts = sorted(tuple(r) for r in kept.where(~F.col("passenger_bad"))
+                    .groupBy("passenger_count").count().collect())
+    upto = list(accumulate(n for _, n in counts))
+    pax_med = next((value for (value, _), total in zip(counts, upto, strict=True)
+                    if 2 * total >= upto[-1]), None)
     return kept.select(
         "key", "pickup_datetime",
         F.when(F.col("passenger_bad"), F.lit(pax_med).cast("bigint"))

@@ -51,8 +51,12 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float
     spark = df.sparkSession
     names = list(columns)
     long = _long(df, columns)
+    # Infinite values are counted apart: a range that held one could not be divided.
+    finite = F.when(F.abs("v") < math.inf, F.col("v"))
     first = {r["c"]: r for r in long.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("v") == -math.inf).alias("n_low"),
+        F.count_if(F.col("v") == math.inf).alias("n_high"),
+        F.min(finite).alias("lo"), F.max(finite).alias("hi")).collect()}
     # Target ranks: (column index, 0-based rank) -> value once known.
     state: dict[tuple[int, int], dict] = {}
     for ci in range(len(names)):
@@ -62,8 +66,14 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float
         for p in probs:
             pos = p * (r["n"] - 1)
             for k in {math.floor(pos), math.ceil(pos)}:
-                state[(ci, k)] = {"lo": r["lo"], "hi": r["hi"], "below": 0, "rows": r["n"],
-                                  "value": r["lo"] if r["lo"] == r["hi"] else None}
+                if k < r["n_low"]:
+                    value = -math.inf
+                elif k >= r["n"] - r["n_high"]:
+                    value = math.inf
+                else:
+                    value = r["lo"] if r["lo"] == r["hi"] else None
+                state[(ci, k)] = {"lo": r["lo"], "hi": r["hi"], "below": r["n_low"],
+                                  "rows": r["n"] - r["n_low"] - r["n_high"], "value": value}
     while True:
         open_ = {key: s for key, s in state.items() if s["value"] is None}
         if not open_:
@@ -84,11 +94,20 @@ def exact_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float
         for p in probs:
             pos = p * (r["n"] - 1)
             a, b = state[(ci, math.floor(pos))]["value"], state[(ci, math.ceil(pos))]["value"]
-            vals.append(a + (pos - math.floor(pos)) * (b - a) if b != a else a)
+            vals.append(_between(a, b, pos - math.floor(pos)))
         out[name] = vals
     return out
 
 
+def _between(a: float, b: float, share: float) -> float:
+    """The point ``share`` of the way from a to b; infinite (or NaN) when a or b is."""
+    if a == b:
+        return a
+    if math.isinf(a) or math.isinf(b):
+        return a * (1 - share) + b * share
+    return a + share * (b - a)
+
+
 def _targets(spark, keys_states: dict) -> DataFrame:
     rows = [(i, ci, k, float(s["lo"]), float(s["hi"]), (float(s["hi"]) - float(s["lo"])) / BUCKETS,
              int(s["below"]))

@@ -102,6 +102,14 @@ def central_moments(df: DataFrame, cols: list[str], by: str) -> dict[object, tup
     return out
 
 
+def merged_moments(a: tuple, b: tuple) -> tuple:
+    """n, means and population covariance of two groups together, from those of each."""
+    n = a[0] + b[0]
+    mean = (a[0] * a[1] + b[0] * b[1]) / n
+    cov = sum(m * (c + np.outer(x - mean, x - mean)) for m, x, c in (a, b)) / n
+    return n, mean, cov
+
+
 def standardized_moments(n: int, mean: np.ndarray, cov: np.ndarray, center: np.ndarray,
                          scale: np.ndarray) -> Moments:
     """Gram moments of [1, z] and y, z = (x - center) / scale, from a group's central moments.

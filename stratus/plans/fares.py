@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from stratus.functions.geo import box_predicate, trip_distance_km
 from stratus.operators import quality
 from stratus.session import run_folder
-from stratus.sources.tables import TRIPS, read_table, stored
+from stratus.sources.tables import TRIPS, read_table, stored, write_table
 
 HIST_BINS = 20
 APPROX_ACCURACY = 2000
@@ -48,8 +48,13 @@ def cleaned_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fare_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the trip table and store it: drop multi-invalid and out-of-city trips, impute."""
-    return stored(spark, cleaned_trips(spark, base_dir), run_folder(spark, "fare_cleaning"))
+    """Clean the trip table and store it: drop multi-invalid and out-of-city trips, impute.
+
+    A report of the kept, imputed and dropped trips is stored next to the table.
+    """
+    folder = run_folder(spark, "fare_cleaning")
+    write_table(cleaning_audit(spark, base_dir), f"{folder}/report")
+    return stored(spark, cleaned_trips(spark, base_dir), f"{folder}/trips")
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,6 +179,13 @@ def pair_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))
 
 
+def fare_distance_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City trips per cell of 1 km by 1 USD: the fare-against-distance plot at any volume."""
+    return (_positive_city_trips(spark, base_dir).where(~F.isnan("fare_amount"))
+            .groupBy(F.floor("distance_km").alias("km"), F.floor("fare_amount").alias("usd"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 # ---------------------------------------------------------------- demand
 
 def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:

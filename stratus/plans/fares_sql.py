@@ -164,6 +164,12 @@ FROM (SELECT CAST({x} AS DOUBLE) AS x, fare_amount AS y FROM pos WHERE {x} IS NO
 
 PAIR_RELATIONSHIP_SQL = _pair()
 
+FARE_DISTANCE_GRID_SQL = f"""
+SELECT CAST(floor({_DIST}) AS BIGINT) AS km, CAST(floor(fare_amount) AS BIGINT) AS usd,
+  COUNT(*) AS n
+FROM fare_trips WHERE {_CITY} AND fare_amount > 0 AND NOT isnan(fare_amount) GROUP BY ALL
+"""
+
 HOURLY_DEMAND_SQL = """
 WITH c AS (
   SELECT isodow(pickup_datetime) - 1 AS weekday, hour(pickup_datetime) AS hour, COUNT(*) AS n

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -242,10 +243,9 @@ def fare_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
                                                     "residual")
 
 
-def residuals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Residual profile on test rows by ten equal-count prediction groups."""
-    study = prepare(spark, base_dir)
-    test = _scored(study).where(F.col("split") == "test").select("key", "prediction",
+def _residual_profile(study: FareStudy, name: str = "ols") -> DataFrame:
+    """Residuals of one model on test rows by ten equal-count prediction groups."""
+    test = _scored(study, name).where(F.col("split") == "test").select("key", "prediction",
                                                                   "residual")
     n = study.test.n
     ranked = global_positions(test, ["prediction", "key"], "pos", n_rows=n)
@@ -260,8 +260,58 @@ def residuals(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.max("prediction").alias("max_prediction"),
                  F.avg("prediction").alias("mean_prediction"),
                  F.avg("residual").alias("mean_residual"),
-                 F.stddev_pop("residual").alias("std_residual"))
-            .orderBy("bin"))
+                 F.stddev_pop("residual").alias("std_residual")))
+
+
+def residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Residual profile of the least-squares model on test rows."""
+    return _residual_profile(prepare(spark, base_dir)).orderBy("bin")
+
+
+def regularized_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Residual profiles of the ridge, lasso and elastic-net models on test rows.
+
+    Each model has all ten groups; those without a row have n = 0.
+    """
+    study = prepare(spark, base_dir, store=True)
+    names = ["ridge", "lasso", "elastic_net"]
+    found = reduce(DataFrame.unionByName, [
+        _residual_profile(study, name).withColumn("model", F.lit(name)) for name in names])
+    groups = spark.createDataFrame([(m, b + 1) for m in names for b in range(RESIDUAL_GROUPS)],
+                                   "model STRING, bin INT")
+    return groups.join(found, ["model", "bin"], "left").fillna(0, ["n"])
+
+
+def fare_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each year: fit on all earlier years, then score that year's trips.
+
+    One aggregation gives the moments of every year; earlier years are added up from those,
+    so the trips are read once more only for the errors.
+    """
+    features = [f for f in FEATURES if f != "year"]
+    rows = model_rows_from(fares.trips(spark, base_dir)).where(F.col("year").isNotNull())
+    years = reg.central_moments(rows, [*features, LABEL], by="year")
+    fits, before = [], None
+    for year in sorted(years):
+        if before:
+            n, mean, cov = before
+            sd = np.sqrt(np.clip(np.diag(cov)[:-1], 0.0, None))
+            sd[sd == 0] = 1.0
+            w = reg.solve_ols(reg.standardized_moments(n, mean, cov, mean[:-1], sd))
+            slopes = w[1:] / sd
+            fits.append((year, n, float(w[0] - slopes @ mean[:-1]), *slopes.tolist()))
+        before = reg.merged_moments(before, years[year]) if before else years[year]
+    weights = ["w_" + f for f in features]
+    # One row per year.
+    known = F.broadcast(spark.createDataFrame(
+        fits, "year INT, train_n BIGINT, w0 DOUBLE, " + ", ".join(f"{w} DOUBLE" for w in weights)))
+    predicted = sum((F.col(w) * F.col(f) for w, f in zip(weights, features, strict=True)),
+                    F.col("w0"))
+    e = F.col("_error")
+    return (rows.join(known, "year").withColumn("_error", predicted - F.col(LABEL))
+            .groupBy("year", "train_n")
+            .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"),
+                 F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias")))
 
 
 # ---------------------------------------------------------------- gradient descent
@@ -347,9 +397,9 @@ def _parallel_sgd_fit(study: FareStudy) -> np.ndarray:
     schema = "shard INT, n BIGINT, " + ", ".join(f"w{i} DOUBLE" for i in range(len(TERMS)))
     for rnd in range(SGD_ROUNDS):
         fit = _shard_fitter(w.copy(), rnd)
-        parts = train.groupBy("_shard").applyInPandas(fit, schema).collect()
-        total = sum(p["n"] for p in parts)
-        w = sum(np.array([p[f"w{i}"] for i in range(len(TERMS))]) * p["n"] for p in parts) / total
+        parts = train.groupBy("_shard").applyInPandas(fit, schema)
+        w = np.array(parts.agg(*[F.sum(F.col(f"w{i}") * F.col("n")) / F.sum("n")
+                                 for i in range(len(TERMS))]).first(), float)
     return w
 
 
@@ -495,8 +545,9 @@ def fare_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     imputed, as that is no label to learn or score, builds the model rows and split, fits
     all seven models on training rows and ranks them on test RMSE and MAE.
     """
-    study = prepare_rows(model_rows_from(
-        fares.cleaned_trips(spark, base_dir).where("imputed is null or imputed <> 'fare_amount'")), store=True)
+    trips = fares.cleaned_trips(spark, base_dir).where(
+        "imputed is null or imputed <> 'fare_amount'")
+    study = prepare_rows(model_rows_from(trips), store=True)
     per = _leaderboard(study)
     return _ranked(per).select("rank", "model", "train_rmse", "test_rmse", "train_mae",
                                "test_mae", "train_r2", "test_r2", "best")

@@ -15,7 +15,7 @@ from stratus.operators import enrich
 from stratus.session import run_folder
 from stratus.sources import csv
 from stratus.operators.ranking import global_positions
-from stratus.sources.tables import CLIMATE, COORDS, WEATHER, read_table
+from stratus.sources.tables import CLIMATE, COORDS, WEATHER, read_table, write_table
 
 LABEL = "rain_tomorrow"
 
@@ -77,15 +77,15 @@ GAZETTEER_SCHEMA = ("location STRING, first_record_id BIGINT, place_name STRING,
 def station_gazetteer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the gazetteer, store it as CSV keyed by the original names, and read it back.
 
-    The unresolved stations are the rows with ``resolved = false``; the
-    ``unresolved_keys`` analysis gives their reasons.
+    A report of the unresolved stations, with reasons and row counts, is stored next to it.
     """
+    folder = run_folder(spark, "station_gazetteer")
+    write_table(unresolved_keys(spark, base_dir), f"{folder}/unresolved")
     stations = _stations(spark, base_dir).select("location", "first_record_id")
     gaz = enrich.gazetteer(stations, read_table(spark, base_dir, COORDS)).select(
         "location", "first_record_id", "place_name", "lookup_key", "lat", "lon", "resolved")
-    path = run_folder(spark, "station_gazetteer")
-    csv.write_csv(gaz, path)
-    return csv.read_csv(spark, path, GAZETTEER_SCHEMA)
+    csv.write_csv(gaz, f"{folder}/stations")
+    return csv.read_csv(spark, f"{folder}/stations", GAZETTEER_SCHEMA)
 
 
 def station_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from stratus.functions.values import is_present, nan_to_null, yes_no_flag
 from stratus.operators import density, profile
 from stratus.operators.enrich import attach_climate
 from stratus.operators.split import exact_split
+from stratus.plans.feed import observation_ingest
 from stratus.session import run_folder
-from stratus.sources.tables import as_stored, CLIMATE, WEATHER, read_table, stored
+from stratus.sources.tables import CLIMATE, WEATHER, as_stored, read_table, stored, write_table
 
 # The 16 measurement columns of a weather report, in table order.
 MEASUREMENTS = ["min_temp", "max_temp", "rainfall", "evaporation", "sunshine",
@@ -138,6 +139,51 @@ def climate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(spark, out, run_folder(spark, "climate_enrichment"))
 
 
+def current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest report of every station and day, whole as stored.
+
+    Stations send old days again, sometimes corrected.  The superseded reports are stored
+    next to the result, each with the record_id that replaced it.
+    """
+    folder = run_folder(spark, "current_observations")
+    obs = observations(spark, base_dir)
+    day = Window.partitionBy("location", "obs_date").orderBy(F.desc("ingested_at"),
+                                                             F.desc("record_id"))
+    ranked = obs.select("location", "obs_date", "ingested_at", "record_id").select(
+        "record_id", F.first("record_id").over(day).alias("replaced_by"),
+        F.row_number().over(day).alias("_rank"))
+    write_table(ranked.where("_rank > 1").drop("_rank"), f"{folder}/superseded")
+    latest = obs.groupBy("location", "obs_date").agg(F.max_by(
+        F.struct(*obs.columns), F.struct("ingested_at", "record_id")).alias("report"))
+    return stored(spark, latest.select("report.*"), f"{folder}/current")
+
+
+def weather_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From raw feed lines to the next-day rain rate per climate and rainfall bin.
+
+    Loads the feed (bad lines go to quarantine), drops unlabelled reports, splits off the test
+    reports, trims rainfall and attaches the climate.  Each climate has all six bins.
+    """
+    reports = observation_ingest(spark, base_dir).where(F.col(TARGET).isNotNull()) \
+        .withColumn("_line", F.concat_ws(":", "file_name", F.col("line_no").cast("string")))
+    train = exact_split(reports, "_line", SPLIT_SEED, TEST_FRACTION).where("split = 'train'")
+    kept = with_climate(spark, base_dir, trimmed(train)).select(
+        "climate", right_closed_bin("rainfall", RAIN_EDGES).alias("bin_id"),
+        yes_no_flag(TARGET).alias("y"))
+    bins = []
+    for i in range(len(RAIN_EDGES) - 1):
+        here = F.col("bin_id") == i
+        bins.append(F.struct(
+            F.lit(i).alias("bin_id"), bin_label(F.lit(i)).alias("label"),
+            F.count_if(here).alias("n"), F.count_if(here & (F.col("y") == 1)).alias("n_rain"),
+            F.count(F.when(here, F.col("y"))).alias("n_flagged")))
+    per_climate = kept.groupBy("climate").agg(F.count("bin_id").alias("total"),
+                                              F.array(*bins).alias("bins"))
+    return per_climate.select("climate", "total", F.inline("bins")).select(
+        "climate", "bin_id", "label", "n", F.try_divide("n", "total").alias("share"), "n_rain",
+        F.try_divide("n_rain", "n_flagged").alias("rain_rate"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def duplicate_count(spark: SparkSession, base_dir: str) -> DataFrame:

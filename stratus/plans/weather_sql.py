@@ -271,3 +271,8 @@ SELECT g.variable, g.climate, g.point, g.x,
 FROM grid g JOIN counts c ON g.variable = c.variable AND g.climate = c.climate
 GROUP BY g.variable, g.climate, g.point, g.x, g.n, g.h
 """
+
+CURRENT_OBSERVATIONS_SQL = """
+SELECT * FROM weather_obs QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY location, obs_date ORDER BY ingested_at DESC NULLS LAST, record_id DESC) = 1
+"""

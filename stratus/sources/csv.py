@@ -37,16 +37,20 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """Read a CSV with a header into ``schema``; missing tokens become NULL first."""
+def read_csv(spark: SparkSession, path: str, schema: str | T.StructType,
+             missing_text: bool = False) -> DataFrame:
+    """Read the columns of ``schema`` from a CSV by their names in its header.
+
+    Missing-value tokens become NULL in all columns but text; with ``missing_text`` in those
+    too.  Columns that the schema does not name are left out, in any order of the file.
+    """
     st = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in st.fields])
     raw = (spark.read.options(**_TEXT_OPTIONS).option("nullValue", _READ_NULL_TOKEN)
-           .option("emptyValue", "").schema(text).csv(path))
+           .option("emptyValue", "").option("enforceSchema", "false").csv(path))
     cols = []
     for f in st.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType) and not missing_text:
             cols.append(c.alias(f.name))
         else:
             cols.append(F.when(~missing_token(c), c).cast(f.dataType).alias(f.name))

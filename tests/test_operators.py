@@ -232,3 +232,22 @@ def test_copies_treat_nan_and_signed_zero_as_equal(spark):
     assert (r["n_rows"], r["n_duplicates"], r["n_groups"]) == (7, 3, 3)
     groups = sorted(rows(profile.duplicate_listing(df, "id")))
     assert groups == [(1, 2, [1, 2]), (3, 2, [3, 4]), (6, 2, [6, 7])]
+
+
+def test_exact_quantiles_with_infinite_values(spark, monkeypatch):
+    from stratus.operators import quantiles
+    monkeypatch.setattr(quantiles, "EXACT_ROWS", 50)
+    vals = [-math.inf] * 3 + [float(i) for i in range(1000)] + [math.inf] * 200
+    df = spark.createDataFrame([(v,) for v in vals], "a DOUBLE")
+    got = quantiles.exact_quantiles(df, {"a": F.col("a")}, [0.0, 0.25, 0.5, 0.9, 1.0])["a"]
+    assert got[0] == -math.inf and got[3:] == [math.inf, math.inf]
+    assert np.allclose(got[1:3], np.quantile(vals, [0.25, 0.5]))
+
+
+def test_csv_columns_go_by_header_name(spark, tmp_path):
+    # Made-up file whose columns stand in another order than the schema names them.
+    (tmp_path / "t.csv").write_text("b,extra,a\n1.5,x,NA\nNA,y,word\n")
+    path, schema = str(tmp_path / "t.csv"), "a STRING, b DOUBLE"
+    assert rows(csv.read_csv(spark, path, schema)) == [("NA", 1.5), ("word", None)]
+    assert rows(csv.read_csv(spark, path, schema, missing_text=True)) == [
+        (None, 1.5), ("word", None)]
