@@ -53,15 +53,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def local_components(size: int, a: np.ndarray, b: np.ndarray,
                      labels: np.ndarray | None = None) -> np.ndarray:
-    """Smallest index reachable from each of ``size`` nodes; ``labels`` holds earlier links."""
-    labels = np.arange(size) if labels is None else labels
+    """Smallest index reachable from each of ``size`` nodes; ``labels`` holds earlier links.
+
+    Earlier links are known by their labels alone, so new links join whole groups: each end
+    stands for the smallest index of its group.
+    """
+    if labels is not None:
+        a, b = labels[a], labels[b]
+    roots = np.arange(size)
     while len(a):
-        least = np.minimum(labels[a], labels[b])
-        new = labels.copy()
-        for place in (a, b, labels[a], labels[b]):
+        least = np.minimum(roots[a], roots[b])
+        new = roots.copy()
+        for place in (a, b, roots[a], roots[b]):
             np.minimum.at(new, place, least)
         new = new[new]
-        if (new == labels).all():
+        if (new == roots).all():
             break
-        labels = new
-    return labels
+        roots = new
+    return roots if labels is None else roots[labels]

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from stratus.llm import jaccard_join
+from stratus.llm.components import local_components
 from stratus.llm.embedding_links import similar_embeddings
 from stratus.llm.exact_copies import exact_copies
 from stratus.llm.jaccard_join import similar_documents
@@ -117,6 +118,29 @@ def test_overlaps_count_common_members(monkeypatch):
         assert (got[off] == np.array(want)[off]).all() and (other == want[:5]).all()
 
 
+def test_components_keep_links_of_earlier_parts():
+    rng = np.random.default_rng(4)
+    chain = rng.permutation(300)  # ten chains of thirty nodes, whose links come in any order
+    links = np.array([(chain[i], chain[i + 1]) for i in range(299) if i % 30 < 29])
+    want = np.empty(300, int)
+    for part in chain.reshape(10, 30):
+        want[part] = part.min()
+    for parts in (1, 7, 290):
+        labels = None
+        for some in np.array_split(rng.permutation(links), parts):
+            labels = local_components(300, some[:, 0], some[:, 1], labels)
+        assert (labels == want).all()
+
+
+def test_long_chain_of_embeddings_is_one_group(spark):
+    order = np.random.default_rng(6).permutation(1_500)
+    angle = order * 0.0004  # each is close to its neighbours, and the ends are apart
+    rows = [(i, [float(np.cos(x)), float(np.sin(x))], 0) for i, x in enumerate(angle)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = similar_embeddings(docs, threshold=float(np.cos(0.0005))).collect()
+    assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
+
+
 def test_exact_copies_match_plain_grouping(spark, texts):
     groups: dict[str, list] = {}
     for i, text, *_ in texts:
