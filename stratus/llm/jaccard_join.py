@@ -156,7 +156,8 @@ def _prefixes(n: int, share: float, percent: int):
             for i in np.flatnonzero(first):
                 size = int(bounds[i + 1] - bounds[i])
                 base = size - -(-percent * size // 100) + 1
-                of = count[bounds[i]:bounds[i] + base + MOST_MATCHES - 1]
+                # Within its own set a document asks for no more matches than a link needs.
+                of = count[bounds[i]:min(bounds[i] + base + MOST_MATCHES - 1, bounds[i + 1])]
                 if of[:base].max() == 1:
                     continue
                 # Documents with m matches are at most the sum of the counts over m.

@@ -106,6 +106,19 @@ def test_similar_documents_match_all_pairs(spark, texts, n, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_short_similar_texts_between_long_ones_are_linked(spark):
+    rng = random.Random(8)
+    rows, want = [], {}
+    for i in range(0, 1_200, 4):
+        short = [f"w{rng.random()}" for _ in range(rng.randint(8, 12))]
+        for at, some in enumerate((short, None, [*short, "more"], None)):
+            some = some or [f"w{rng.random()}" for _ in range(60)]
+            rows.append((i + at, " ".join(some)))
+            want[i + at] = (i if at == 2 else i + at,)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert by_id(similar_documents(docs, n=5, percent=80), "component_id") == want
+
+
 def test_overlaps_count_common_members(monkeypatch):
     monkeypatch.setattr(jaccard_join, "_STEP", 7)
     rng = np.random.default_rng(2)
