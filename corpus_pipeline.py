@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import UNKNOWN, identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
-from stratus.llm.mixing import mix_documents
 from stratus.llm.packing import pack_documents
-from stratus.llm.queries import mixing_groups, vocabulary_path
+from stratus.llm.queries import balanced_documents, vocabulary_path
 from stratus.session import run_folder
 from stratus.sources.tables import read_table, stored
 
@@ -41,7 +40,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Draw documents towards balanced sources, languages and topics."""
-    return mix_documents(docs, *mixing_groups(docs)).select(*docs.columns)
+    return balanced_documents(docs).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from stratus.session import ship_package
 OTHER = "(other)"
 LISTED = 500
 TOPICS = 8
-TOPIC_SAMPLE = 4_000
 _WIDTH = 512
+_ROWS = 4_096  # texts whose vectors are held at once
 
 
 def tempered(tokens: Mapping[str, float], power: float = 0.7) -> dict[str, float]:
@@ -56,52 +55,117 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], budget: float, rounds: in
     return fitted
 
 
-def _features(column: pa.Array) -> np.ndarray:
-    """Unit vectors of hashed word counts, one for each text."""
-    out = []
+def _counted_words(column: pa.Array) -> pa.Array:
+    """For each text, the kinds of its words and how often it has them, as count * width + kind."""
+    values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
     for words in wa.word_blocks(column):
-        cell = (wa.word_hashes(words) >> np.uint64(55)).astype(np.int64)
-        counts = np.bincount(words.row * _WIDTH + cell, minlength=words.n_texts * _WIDTH)
-        out.append(np.sqrt(counts.reshape(-1, _WIDTH).astype(np.float32)))
-    rows = np.concatenate([np.zeros((0, _WIDTH), np.float32), *out])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        kind = (wa.word_hashes(words) >> np.uint64(55)).astype(np.int64)
+        cells, counts = np.unique(words.row * _WIDTH + kind, return_counts=True)
+        values.append(counts * _WIDTH + cells % _WIDTH)
+        sizes.append(np.bincount(cells // _WIDTH, minlength=words.n_texts))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
 
 
-def learn_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS,
-                 sample_docs: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Topic centres from about ``sample_docs`` texts, by spherical k-means on word counts."""
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    share = min(1.0, sample_docs / max(1, texts.count()))
+def word_kinds(text: Column) -> Column:
+    """Hashed word counts of a text, which is all that topics are learnt from."""
+    @F.arrow_udf("array<long>")
+    def counted(texts: pa.Array) -> pa.Array:
+        return _counted_words(texts)
+
+    return counted.asNondeterministic()(text)  # keeps the planner from running it twice
+
+
+def _unit_rows(column: pa.Array):
+    """(packed counts, their row, unit vectors) for some texts at a time."""
+    for at in range(0, len(column), _ROWS):
+        part = column.slice(at, _ROWS)
+        packed = part.flatten().to_numpy(zero_copy_only=False)
+        size = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(size)), size)
+        rows = np.zeros((len(size), _WIDTH), np.float32)
+        rows[row, packed % _WIDTH] = np.sqrt(packed // _WIDTH)
+        yield packed, row, rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
 
+def _next_start(centres: np.ndarray):
+    """The text of a partition that wins the draw for the next starting centre.
+
+    The chance of a text grows with its squared distance from the centres so far.  The draw
+    depends on the words alone, so copies of a text have one chance together.
+    """
+    def run(batches):
+        best = (np.inf, b"")
+        for batch in batches:
+            for packed, row, rows in _unit_rows(batch.column("words")):
+                mixed = wa.mixed(packed.astype(np.uint64) ^ np.uint64(len(centres) << 48))
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
+                ends = np.searchsorted(row, np.arange(len(rows) + 1))
+                drawn = ((total[ends[1:]] - total[ends[:-1]]) >> np.uint64(11)) / 2.0**53
+                away = 1 - (rows @ centres.T).max(axis=1, initial=0)
+                fit = (away > 1e-5) & (drawn > 0)
+                if fit.any():
+                    key = np.where(fit, -np.log(np.where(fit, drawn, 1)) / np.where(fit, away, 1),
+                                   np.inf)
+                    best = min(best, (float(key.min()), rows[key.argmin()].tobytes()))
+        if best[1]:
+            yield pa.RecordBatch.from_pydict({"key": [best[0]], "row": [best[1]]})
+    return run
+
+
+def _topic_sums(centres: np.ndarray):
+    """Sums of the vectors next to each centre; whole numbers add up alike in any order."""
     def run(batches):
+        sums = np.zeros(centres.shape, np.int64)
         for batch in batches:
-            rows = _features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in rows], pa.binary())],
-                                             ["row"])
-
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = sorted(r.row for r in chosen.mapInArrow(run, "row binary").toLocalIterator())
-    rows = np.array([np.frombuffer(x, np.float32) for x in rows]).reshape(-1, _WIDTH)
-    if not len(rows):
+            for _, _, rows in _unit_rows(batch.column("words")):
+                near = (rows @ centres.T).argmax(axis=1)
+                member = (near == np.arange(len(centres))[:, None]).astype(np.float64)
+                sums += (member @ np.rint(rows * np.float64(1 << 20))).astype(np.int64)
+        topic, kind = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(topic), pa.array(kind), pa.array(sums[topic, kind])], ["topic", "kind", "n"])
+    return run
+
+
+def learn_topics(docs: DataFrame, words_col: str, topics: int = TOPICS,
+                 rounds: int = 25) -> np.ndarray:
+    """Topic centres of all documents, by spherical k-means on their ``word_kinds``.
+
+    Every step reads the column again, so it should be stored.  Only centres reach the driver.
+    """
+    ship_package(docs.sparkSession)
+    words = docs.select(F.col(words_col).alias("words"))
+    centres = np.zeros((0, _WIDTH), np.float32)
+    while len(centres) < topics:
+        start = words.mapInArrow(_next_start(centres), "key double, row binary")
+        first = start.orderBy("key", "row").first()
+        if first is None:  # no more different texts
+            break
+        centres = np.concatenate([centres, np.frombuffer(first.row, np.float32)[None]])
+    if not len(centres):
         return np.zeros((1, _WIDTH), np.float32)
-    centres = rows[np.linspace(0, len(rows) - 1, min(topics, len(rows))).astype(int)]
-    for _ in range(25):
-        near = (rows @ centres.T).argmax(axis=1)
-        sums = np.stack([rows[near == k].sum(axis=0) if (near == k).any() else centres[k]
-                         for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    for _ in range(rounds):
+        sums = np.zeros(centres.shape)
+        found = words.mapInArrow(_topic_sums(centres), "topic long, kind long, n long")
+        for topic, kind, n in found.groupBy("topic", "kind").agg(F.sum("n")).collect():
+            sums[topic, kind] = n
+        sums = np.where(sums.any(axis=1, keepdims=True), sums, centres)
+        new = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
+        if (new == centres).all():
+            break
+        centres = new
     return centres
 
 
-def topic_of(text: Column, centres: np.ndarray) -> Column:
-    """Number of the nearest topic, as text; a null text has that of an empty one."""
-    @F.pandas_udf("string")
-    def nearest(texts: pd.Series) -> pd.Series:
-        rows = _features(pa.array(texts, pa.string()))
-        return pd.Series((rows @ centres.T).argmax(axis=1).astype(str))
+def topic_of(words: Column, centres: np.ndarray) -> Column:
+    """Number of the nearest topic, as text, from ``word_kinds``."""
+    @F.arrow_udf("string")
+    def nearest(column: pa.Array) -> pa.Array:
+        near = [(rows @ centres.T).argmax(axis=1) for _, _, rows in _unit_rows(column)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *near])).cast(pa.string())
 
-    return nearest.asNondeterministic()(text)  # keeps the planner from running it twice
+    return nearest.asNondeterministic()(words)  # keeps the planner from running it twice
 
 
 def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,

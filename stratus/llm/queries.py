@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.embedding_links import similar_embeddings
@@ -17,13 +17,13 @@ from stratus.llm.exact_copies import exact_copies
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
-from stratus.llm.mixing import learn_topics, mix_documents, topic_of
+from stratus.llm.mixing import learn_topics, mix_documents, topic_of, word_kinds
 from stratus.llm.packing import pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
 from stratus.llm.tokens import count_tokens
 from stratus.llm.web_archive import read_archive, write_archive
-from stratus.session import run_folder
-from stratus.sources.tables import read_table
+from stratus.session import run_folder, ship_package
+from stratus.sources.tables import read_table, stored
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -75,17 +75,23 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
 
 
-def mixing_groups(docs: DataFrame) -> tuple[dict[str, Column], Column]:
-    """Groupings and token weights for mixing; a token is taken as three bytes of text."""
-    topics = learn_topics(docs)
-    return ({"source": F.col("source"), "language": F.col("lang"),
-             "topic": topic_of(F.col("text"), topics)}, F.octet_length("text") / 3)
+def balanced_documents(docs: DataFrame) -> DataFrame:
+    """Draw documents towards balanced sources, languages and topics.
+
+    A token is taken as three bytes of text.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    marked = stored(spark, docs.withColumn("_words", word_kinds(F.col("text"))),
+                    run_folder(spark, "mixing"))
+    groups = {"source": F.col("source"), "language": F.col("lang"),
+              "topic": topic_of(F.col("_words"), learn_topics(marked, "_words"))}
+    return mix_documents(marked, groups, F.octet_length("text") / 3).drop("_words")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents drawn so that small sources, languages and topics get a larger share."""
-    docs = read_table(spark, base_dir, "documents")
-    return mix_documents(docs, *mixing_groups(docs))
+    return balanced_documents(read_table(spark, base_dir, "documents"))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

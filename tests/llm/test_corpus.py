@@ -19,7 +19,7 @@ from stratus.llm.exact_copies import exact_copies
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
-from stratus.llm.mixing import mix_documents, rake
+from stratus.llm.mixing import learn_topics, mix_documents, rake, topic_of, word_kinds
 from stratus.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
 from stratus.llm.tokens import count_tokens
@@ -265,6 +265,19 @@ def test_raking_meets_targets_and_draws_follow(spark):
     assert abs(n["a"] - 3_000) < 250 and abs(n["b"] - 3_000) < 250
 
 
+def test_small_topics_beside_many_copies_get_a_centre(spark):
+    rng = random.Random(9)
+    rows = [("0", " ".join(f"a{i}" for i in range(30)))] * 9_000
+    for topic, n in (("1", 40), ("2", 40), ("3", 5)):
+        rows += [(topic, " ".join(rng.choices([f"{topic}b{i}" for i in range(12)], k=90)))
+                 for _ in range(n)]
+    docs = spark.createDataFrame(rows, "made string, text string").withColumn(
+        "words", word_kinds(F.col("text"))).cache()
+    centres = learn_topics(docs, "words", topics=4)
+    pairs = docs.select("made", topic_of(F.col("words"), centres)).distinct().collect()
+    assert len(pairs) == 4 and len({x[1] for x in pairs}) == 4
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
