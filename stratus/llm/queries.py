@@ -20,7 +20,7 @@ from stratus.llm.line_runs import remove_repeated_lines
 from stratus.llm.mixing import learn_topics, mix_documents, topic_of, word_kinds
 from stratus.llm.packing import pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
-from stratus.llm.tokens import count_tokens
+from stratus.llm.tokens import count_tokens, token_count
 from stratus.llm.web_archive import read_archive, write_archive
 from stratus.session import run_folder, ship_package
 from stratus.sources.tables import read_table, stored
@@ -76,17 +76,15 @@ def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> D
 
 
 def balanced_documents(docs: DataFrame) -> DataFrame:
-    """Draw documents towards balanced sources, languages and topics.
-
-    A token is taken as three bytes of text.
-    """
+    """Draw documents so that sources, languages and topics have balanced shares of tokens."""
     spark = docs.sparkSession
     ship_package(spark)
-    marked = stored(spark, docs.withColumn("_words", word_kinds(F.col("text"))),
+    marked = stored(spark, docs.withColumns({"_words": word_kinds(F.col("text")),
+                                             "_n_tokens": token_count(docs, vocabulary_path())}),
                     run_folder(spark, "mixing"))
     groups = {"source": F.col("source"), "language": F.col("lang"),
               "topic": topic_of(F.col("_words"), learn_topics(marked, "_words"))}
-    return mix_documents(marked, groups, F.octet_length("text") / 3).drop("_words")
+    return mix_documents(marked, groups, F.col("_n_tokens")).drop("_words", "_n_tokens")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

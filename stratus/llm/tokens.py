@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm import wordarrays as wa
@@ -259,6 +259,19 @@ def vocabulary_sender(docs: DataFrame, path: str):
     return docs.sparkSession.sparkContext.broadcast((kind, content, single.tobytes(), ids.tobytes()))
 
 
+def token_count(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Column:
+    """Tokens of each whole text as a column of ``docs``; a null text counts as empty."""
+    ship_package(docs.sparkSession)
+    sent = vocabulary_sender(docs, tokenizer_path)
+
+    @F.arrow_udf("long")
+    def counted(texts: pa.Array) -> pa.Array:
+        tokens = [x for _, x, _ in token_blocks(texts, _opened(*sent.value), False)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *tokens]))
+
+    return counted.asNondeterministic()(text_col)  # keeps the planner from running it twice
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                  text_col: str = "text", limit: int = 1024) -> DataFrame:
     """Tokens of each whole text, without any that the library adds at its ends.

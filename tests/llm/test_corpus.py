@@ -21,6 +21,7 @@ from stratus.llm.language import identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
 from stratus.llm.mixing import learn_topics, mix_documents, rake, topic_of, word_kinds
 from stratus.llm.packing import best_fit_decreasing, fewest_bins, pack_documents
+from stratus.llm.queries import balanced_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
 from stratus.llm.tokens import count_tokens
 from stratus.llm.web_archive import payload_digest, read_archive, write_archive
@@ -265,6 +266,19 @@ def test_raking_meets_targets_and_draws_follow(spark):
     assert abs(n["a"] - 3_000) < 250 and abs(n["b"] - 3_000) < 250
 
 
+def test_balance_is_measured_in_tokens(spark):
+    # Both languages have the same bytes; digits in a row take more tokens than common words.
+    rows = [(i, "the house and the people " * 8 if i % 2 else "7 1 9 4 8 3 6 2 5 " * 11 + "12",
+             "a" if i % 2 else "b", "s") for i in range(4_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = {r.lang: r.n for r in count_tokens(docs, path).join(docs, "doc_id").groupBy("lang")
+              .agg(F.sum("n_tokens").alias("n")).collect()}
+    assert tokens["b"] > 1.5 * tokens["a"]
+    chance = {r.lang: r.inclusion_probability for r in balanced_documents(docs).collect()}
+    assert chance["a"] > 1.1 * chance["b"]
+
+
 def test_small_topics_beside_many_copies_get_a_centre(spark):
     rng = random.Random(9)
     rows = [("0", " ".join(f"a{i}" for i in range(30)))] * 9_000
