@@ -15,22 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm import wordarrays as wa
-from stratus.session import ship_package
+from stratus.session import run_folder, ship_package
+from stratus.sources.tables import stored
 
 OTHER = "(other)"
-LISTED = 500
+TEMPER = 0.7  # a power below one lifts the shares of small groups
+DRIVER_CELLS = 100_000
 TOPICS = 8
 _WIDTH = 512
 _ROWS = 4_096  # texts whose vectors are held at once
 
 
-def tempered(tokens: Mapping[str, float], power: float = 0.7) -> dict[str, float]:
-    """Target shares that lift small groups: their share of tokens to a power below one."""
-    total = sum(tokens.values()) or 1.0
-    lifted = {k: (v / total) ** power for k, v in tokens.items()}
-    return {k: v / (sum(lifted.values()) or 1.0) for k, v in lifted.items()}
-
-
 def rake(cells: np.ndarray, targets: list[np.ndarray], budget: float, rounds: int = 500,
          tolerance: float = 1e-6) -> np.ndarray:
     """Tokens to draw from each cell so that the sums along each axis have the target shares.
@@ -168,54 +163,97 @@ def topic_of(words: Column, centres: np.ndarray) -> Column:
     return nearest.asNondeterministic()(words)  # keeps the planner from running it twice
 
 
+def _rake_table(cells: DataFrame, goals: list[DataFrame], share: float, folder: str,
+                rounds: int = 500, tolerance: float = 1e-6) -> DataFrame:
+    """``rake`` for a table of cells of any size; each round is stored.
+
+    ``cells`` has a column for each grouping and ``_tokens``, and ``goals`` has the target
+    ``_goal`` of each value of a grouping.  Returns the cells with ``_fitted``.
+    """
+    spark = cells.sparkSession
+    names = [c for c in cells.columns if c != "_tokens"]
+    whole = share * (cells.agg(F.sum("_tokens")).first()[0] or 0.0)
+    fitted = cells.withColumn("_fitted", F.col("_tokens") * share)
+    for turn in range(rounds):
+        new = fitted.withColumn("_before", F.col("_fitted"))
+        for name, goal in zip(names, goals, strict=True):
+            now = (new.groupBy(name).agg(F.sum("_fitted").alias("_now")).where("_now > 0")
+                   .join(goal, name))
+            total = now.agg(F.greatest(F.sum("_goal"), F.lit(1e-300)).alias("_total"))
+            factor = now.crossJoin(F.broadcast(total)).select(
+                name, (F.col("_goal") / F.col("_total") * whole / F.col("_now")).alias("_factor"))
+            new = (new.join(factor, name, "left").withColumn("_fitted", F.least(
+                F.col("_fitted") * F.coalesce("_factor", F.lit(0.0)), "_tokens")).drop("_factor"))
+        # Two places take turns, as a round reads only the one before.
+        new = stored(spark, new, f"{folder}/{turn % 2}")
+        moved = new.agg(F.max(F.abs(F.col("_fitted") - F.col("_before")))).first()[0] or 0.0
+        fitted = new.drop("_before")
+        if moved <= tolerance * max(whole, 1e-300):
+            break
+    return fitted
+
+
+def _rake_here(cells: DataFrame, goals: list[DataFrame], share: float) -> DataFrame:
+    """``rake`` for a table of few cells, with the columns of ``_rake_table``."""
+    names = [c for c in cells.columns if c != "_tokens"]
+    known = [dict(goal.select(name, "_goal").collect())
+             for name, goal in zip(names, goals, strict=True)]
+    place = [{value: i for i, value in enumerate(x)} for x in known]
+    rows = cells.select(*names, "_tokens").collect()
+    tokens = np.zeros([len(x) for x in known])
+    at = [tuple(p[v] for p, v in zip(place, row)) for row in rows]
+    for i, row in zip(at, rows, strict=True):
+        tokens[i] = row[-1]
+    fitted = rake(tokens, [np.array(list(x.values()), float) for x in known], share * tokens.sum())
+    return cells.sparkSession.createDataFrame(
+        [(*row, float(fitted[i])) for i, row in zip(at, rows, strict=True)],
+        cells.select(*names, "_tokens").schema.add("_fitted", "double"))
+
+
 def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,
                   targets: Mapping[str, Mapping[str, float]] | None = None,
-                  id_col: str = "doc_id", share: float = 0.7, listed: int = LISTED,
-                  seed: int = 1) -> DataFrame:
+                  id_col: str = "doc_id", share: float = 0.7, seed: int = 1,
+                  driver_cells: int = DRIVER_CELLS) -> DataFrame:
     """Draw documents so that expected tokens have target shares in every grouping at once.
 
     ``groups`` names the groupings (source, language, topic) and ``tokens`` is the weight of a
-    document.  ``targets`` gives shares by grouping and value; without it they are the corpus's
-    own, tempered.  Values without a target, nulls, and all but the ``listed`` largest values of
-    a grouping form one group, so the table of cells is bounded.  About ``share`` of all tokens are
-    drawn, and no document twice.  Each document is drawn on its own by a hash of its id, so a
-    repeated run draws the same ones.  Documents without any token are not drawn.
+    document.  ``targets`` gives shares by grouping and value; without it every value has its
+    own share of the corpus, tempered.  Nulls form one group, together with values that given
+    targets leave out.  About ``share`` of all tokens are drawn, and no document twice.  Each
+    document is drawn on its own by a hash of its id, so a repeated run draws the same ones.
+    Documents without any token are not drawn.
+
+    Up to ``driver_cells`` combinations of values are fitted on the driver, and more in Spark.
 
     Returns the columns of ``docs`` and ``inclusion_probability`` for the drawn documents.
     """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "raking")
     names = [f"_g{i}" for i in range(len(groups))]
+    given = [(targets or {}).get(group) for group in groups]
     marked = docs.withColumns({
         "_tokens": F.coalesce(tokens.cast("double"), F.lit(0.0)),
         **{n: F.coalesce(c.cast("string"), F.lit(OTHER)) for n, c in zip(names, groups.values())}})
-    values: list[list[str]] = []
-    goals: list[np.ndarray] = []
-    for name, group in zip(names, groups, strict=True):
-        known = (targets or {}).get(group)
-        largest = marked.groupBy(name).agg(F.sum("_tokens").alias("n"))
+    marked = marked.withColumns({
+        n: F.when(F.col(n).isin(list(known)), F.col(n)).otherwise(OTHER)
+        for n, known in zip(names, given) if known is not None})
+    cells = stored(spark, marked.groupBy(*names).agg(F.sum("_tokens").alias("_tokens"))
+                   .where("_tokens > 0"), f"{folder}/cells")
+    goals, size = [], 1
+    for name, known in zip(names, given, strict=True):
         if known is None:
-            top = {r[0]: r[1] for r in largest.orderBy(F.desc("n"), name).limit(listed).collect()}
-            rest = (largest.agg(F.sum("n")).first()[0] or 0) - sum(top.values())
-            top[OTHER] = top.get(OTHER, 0) + max(rest, 0)
-            known = tempered(top)
-        known = {OTHER: 0.0, **known}
-        values.append(list(known))
-        goals.append(np.array(list(known.values()), float))
-    places = {}
-    for name, known in zip(names, values, strict=True):
-        at = F.array_position(F.array(*map(F.lit, known)), F.col(name)).cast("int")
-        places[name] = F.when(at == 0, known.index(OTHER)).otherwise(at - 1)
-    placed = marked.withColumns(places)
-    cells = np.zeros([len(v) for v in values])
-    for row in placed.groupBy(*names).agg(F.sum("_tokens").alias("n")).collect():
-        cells[tuple(row[:-1])] = row[-1]
-    fitted = rake(cells, goals, share * cells.sum())
-    chance = np.divide(fitted, cells, out=np.zeros_like(cells), where=cells > 0)
-    index = sum((F.col(n) * int(np.prod(cells.shape[i + 1:])) for i, n in enumerate(names)), F.lit(0))
-    table = docs.sparkSession.createDataFrame(
-        [(int(i), float(chance.flat[i])) for i in np.flatnonzero(chance)] or [(-1, 0.0)],
-        "_cell int, inclusion_probability double")
+            goal = cells.groupBy(name).agg(F.pow(F.sum("_tokens"), F.lit(TEMPER)).alias("_goal"))
+        else:
+            goal = spark.createDataFrame(list({OTHER: 0.0, **known}.items()),
+                                         f"{name} string, _goal double")
+        goals.append(stored(spark, goal, f"{folder}/goals{name}"))
+        size *= goals[-1].count()
+    few = size <= driver_cells
+    fitted = _rake_here(cells, goals, share) if few else _rake_table(cells, goals, share, folder)
+    chance = fitted.where("_fitted > 0").select(
+        *names, (F.col("_fitted") / F.col("_tokens")).alias("_chance"))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 40)) / float(1 << 40)
-    return (placed.withColumn("_cell", index.cast("int")).join(F.broadcast(table), "_cell")
-            .where(draw < F.col("inclusion_probability"))
+    return (marked.join(F.broadcast(chance) if few else chance, names)
+            .where(draw < F.col("_chance"))
             .select(*(c for c in docs.columns if c != "inclusion_probability"),
-                    "inclusion_probability"))
+                    F.col("_chance").alias("inclusion_probability")))

@@ -266,6 +266,23 @@ def test_raking_meets_targets_and_draws_follow(spark):
     assert abs(n["a"] - 3_000) < 250 and abs(n["b"] - 3_000) < 250
 
 
+def test_each_of_many_sources_has_its_own_target(spark):
+    # Source k has about 8000 / k documents, so most of the 700 sources are small.
+    rows = [(k, j) for k in range(1, 701) for j in range(max(2, 8_000 // k))]
+    docs = spark.createDataFrame([(i, f"s{k}", "x" if (j + k) % 3 else None)
+                                  for i, (k, j) in enumerate(rows)],
+                                 "doc_id long, source string, lang string")
+    groups = {"source": F.col("source"), "language": F.col("lang")}
+    found = [{r.doc_id: r.inclusion_probability for r in mix_documents(
+        docs, groups, F.lit(1), share=0.2, driver_cells=most).collect()} for most in (10_000, 0)]
+    both = found[0].keys() & found[1].keys()
+    assert len(both) > 0.999 * max(map(len, found))
+    assert all(abs(found[0][i] - found[1][i]) < 1e-3 for i in both)
+    source = [f"s{k}" for k, _ in rows]
+    chance = {source[i]: p for i, p in found[0].items()}
+    assert chance["s600"] > 1.2 * chance["s300"] > 1.2 * chance["s1"]
+
+
 def test_balance_is_measured_in_tokens(spark):
     # Both languages have the same bytes; digits in a row take more tokens than common words.
     rows = [(i, "the house and the people " * 8 if i % 2 else "7 1 9 4 8 3 6 2 5 " * 11 + "12",
