@@ -22,6 +22,7 @@ from stratus.session import ship_package
 UNKNOWN = "und"
 TABLE_BITS = 17
 MAX_TRAINING_DOCS = 20_000
+LEAST_DOCS = 100
 SWITCH_PENALTY = 8.0
 PART_BYTES = 12 << 20
 _SIZES = (2, 3, 4)
@@ -82,20 +83,24 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                          max_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Learn n-gram weights from texts with a language label.
 
-    About ``max_docs`` of the rows are used, chosen by a hash of the text, which bounds the work
-    and what reaches the driver whatever the table holds.  Rows without a text or label are
-    left out.  Without any labelled row the model knows no language.
+    About ``max_docs`` different texts are used, chosen by a hash of the text, which bounds the
+    work whatever the table holds.  Each language has an equal part of them, of at least
+    ``LEAST_DOCS``, and one with fewer texts gives all.  Copies count once.  Rows without a text
+    or label are left out.  Without any labelled row the model knows no language.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    languages = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    total = sum(languages.values())
+    place = F.xxhash64("text")
+    languages = {r[0]: r[1] for r in rows.select("lang", place.alias("place")).distinct()
+                 .groupBy("lang").count().collect()}
     names = sorted(languages)
     cells = len(_SIZES) << TABLE_BITS
     counts, scripts = np.zeros((len(names), cells)), np.zeros((len(names), len(_BITS)))
-    if total:
-        share = min(1.0, max_docs / total)
-        chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    if names:
+        part = max(LEAST_DOCS, max_docs // len(names))
+        upto = F.create_map(*(F.lit(x) for name, n in languages.items()
+                              for x in (name, int(min(1.0, part / n) * (1 << 30)))))
+        chosen = rows.where(F.pmod(place, F.lit(1 << 30)) < upto[F.col("lang")]).distinct()
         parts = chosen.repartition(4).mapInArrow(_count_grams(names),
                                                  "counts binary, scripts binary")
         for row in parts.toLocalIterator():

@@ -226,6 +226,15 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert set(by_id(identify_languages(odd, model), "lang_pred", "score").values()) == {("und", 0.0)}
 
 
+def test_rare_language_is_learnt_beside_common_ones(spark):
+    rows = [(f"the house number {i} is near the river", "en") for i in range(20_000)]
+    rows += [("το σπίτι είναι κοντά στο ποτάμι", "el"), ("η γάτα κοιμάται στο σπίτι", "el")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), max_docs=200)
+    assert model.languages == ["el", "en"] and (model.scripts > 0).all()
+    found = spark.createDataFrame([(1, "το ποτάμι"), (2, "the river")], "doc_id long, text string")
+    assert by_id(identify_languages(found, model), "lang_pred") == {1: ("el",), 2: ("en",)}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 24))
