@@ -1,7 +1,7 @@
 """Corpus jobs over stored tables: each takes a session and the folder that holds the tables.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
-and ``embeddings`` (vec_id, embedding, label).  Tokenizer files are found in the folder that the
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).  Tokenizer files are found in the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.embedding_links import similar_embeddings
 from stratus.llm.exact_copies import exact_copies
+from stratus.llm.filter_audit import audit_filters, count_failures
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
@@ -21,11 +22,15 @@ from stratus.llm.mixing import learn_topics, mix_documents, topic_of, word_kinds
 from stratus.llm.packing import pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
 from stratus.llm.tokens import count_tokens, token_count
+from stratus.llm.url_rules import judge_urls
 from stratus.llm.web_archive import read_archive, write_archive
 from stratus.session import run_folder, ship_package
 from stratus.sources.tables import read_table, stored
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Host, beginning of the path, and verdict.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow"))
 
 
 def vocabulary_path(name: str = VOCABULARY) -> str:
@@ -100,3 +105,17 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word phrases."""
     return similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    counts = count_failures(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return audit_filters(counts, "ABCDE", ("good", "toxic")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+        "toxic_lost", "shapley")
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be kept, by rules on its host and path."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return judge_urls(read_table(spark, base_dir, "pages"), rules)
