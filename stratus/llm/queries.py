@@ -21,6 +21,7 @@ from stratus.llm.line_runs import remove_repeated_lines
 from stratus.llm.mixing import learn_topics, mix_documents, topic_of, word_kinds
 from stratus.llm.packing import pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
+from stratus.llm.token_alignment import align_tokens, count_links
 from stratus.llm.tokens import count_tokens, token_count
 from stratus.llm.url_rules import judge_urls
 from stratus.llm.web_archive import read_archive, write_archive
@@ -28,6 +29,7 @@ from stratus.session import run_folder, ship_package
 from stratus.sources.tables import read_table, stored
 
 VOCABULARY = "byte_bpe_50k.json"
+OTHER_VOCABULARY = "piece_bpe_32k.model"
 #: Host, beginning of the path, and verdict.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow"))
@@ -115,6 +117,14 @@ def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
         "toxic_lost", "shapley")
 
 
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how common the matches are."""
+    paths = vocabulary_path(), vocabulary_path(OTHER_VOCABULARY)
+    aligned = align_tokens(read_table(spark, base_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), *paths)
+
+
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page may be kept, by rules on its host and path."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")

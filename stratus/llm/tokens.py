@@ -46,7 +46,7 @@ class Vocabulary:
     """A tokenizer library with the memory of units it has already encoded."""
 
     def __init__(self, kind: str, content: bytes, single: np.ndarray | None = None,
-                 single_ids: np.ndarray | None = None):
+                 single_ids: np.ndarray | None = None, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.by_unit = False
         if kind == ".json":
@@ -55,12 +55,14 @@ class Vocabulary:
             self.tokenizer = Tokenizer.from_str(content.decode())
             self.tokenizer.no_truncation()
             self.tokenizer.no_padding()
+            self.tokenizer.encode_special_tokens = special_as_text
             made = json.loads(content)
             before = made.get("pre_tokenizer") or {}
             self.by_unit = (made.get("normalizer") is None and before.get("type") == "ByteLevel"
                             and before.get("use_regex", True)
                             and not before.get("add_prefix_space"))
-            special = [re.escape(x["content"].encode()) for x in made.get("added_tokens") or ()]
+            special = [re.escape(x["content"].encode()) for x in made.get("added_tokens") or ()
+                       if not special_as_text]
             self.whole = re.compile(b"|".join([_WIDE_SPACE, *special]))
             self.merger, self.token_bytes = _rank_merger(made) if self.by_unit else (None, None)
         elif kind == ".model":
@@ -160,6 +162,17 @@ def _runs(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+def byte_level_tokens(made: dict) -> dict[bytes, int]:
+    """The bytes and id of each token of a byte-level vocabulary, special ones left out."""
+    # Printable bytes stand for themselves in the file, and the others for 256 and up in turn.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in set(plain)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    special = {x["content"] for x in made.get("added_tokens") or ()}
+    return {bytes(byte_of[c] for c in token): i for token, i in made["model"]["vocab"].items()
+            if token not in special}
+
+
 def _rank_merger(made: dict):
     """The same merges in the library that ranks tokens by id, and each token's bytes.
 
@@ -173,13 +186,7 @@ def _rank_merger(made: dict):
               for x in made["model"]["merges"]]
     if merged != sorted(set(merged)) or made["model"].get("ignore_merges"):
         return None, None
-    # Printable bytes stand for themselves in the file, and the others for 256 and up in turn.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-    special = {x["content"] for x in made.get("added_tokens") or ()}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()
-             if token not in special}
+    ranks = byte_level_tokens(made)
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(x) for x in ranks]
     return tiktoken.Encoding("units", pat_str=_SPLIT, mergeable_ranks=ranks,
@@ -187,7 +194,7 @@ def _rank_merger(made: dict):
 
 
 def _unit_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return wa.range_hash(wa._BYTE_VALUES[data], start, end)
+    return wa.range_hash(data, start, end)
 
 
 def _units(words: wa.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -248,15 +255,17 @@ def token_blocks(column: pa.Array, vocabulary: Vocabulary, with_ids: bool):
 
 
 @lru_cache(maxsize=2)
-def _opened(kind: str, content: bytes, single: bytes, ids: bytes) -> Vocabulary:
-    return Vocabulary(kind, content, np.frombuffer(single, np.uint64), np.frombuffer(ids, np.uint32))
+def _opened(kind: str, content: bytes, single: bytes, ids: bytes, special_as_text: bool) -> Vocabulary:
+    return Vocabulary(kind, content, np.frombuffer(single, np.uint64), np.frombuffer(ids, np.uint32),
+                      special_as_text)
 
 
-def vocabulary_sender(docs: DataFrame, path: str):
+def vocabulary_sender(docs: DataFrame, path: str, special_as_text: bool = False):
     """A broadcast of the tokenizer file with its proven single tokens (a few MB whatever the data)."""
     kind, content = read_vocabulary(path)
-    single, ids = Vocabulary(kind, content).single_tokens()
-    return docs.sparkSession.sparkContext.broadcast((kind, content, single.tobytes(), ids.tobytes()))
+    single, ids = Vocabulary(kind, content, special_as_text=special_as_text).single_tokens()
+    return docs.sparkSession.sparkContext.broadcast(
+        (kind, content, single.tobytes(), ids.tobytes(), special_as_text))
 
 
 def token_count(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Column:

@@ -20,8 +20,8 @@ BLOCK_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _RANDOM = np.random.default_rng(20_240_229)
-_BYTE_VALUES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = int(_RANDOM.integers(1 << 61, 1 << 62)) * 2 + 1
+_PRIME = (1 << 31) - 1
+_BASES = [int(x) for x in _RANDOM.integers(1 << 20, _PRIME - 1, 2)]
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -53,27 +53,46 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(base: int) -> np.ndarray:
-        out = np.full(length, base, np.uint64)
-        out[0] = 1
-        return np.cumprod(out, dtype=np.uint64)
+@lru_cache(maxsize=4)
+def _powers(base: int, length: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, by doubling."""
+    out = np.ones(length, np.uint64)
+    done = 1
+    while done < length:
+        step = np.uint64(pow(base, done, _PRIME))
+        out[done:2 * done] = out[:done][:length - done] * step % np.uint64(_PRIME)
+        done *= 2
+    return out
 
-    return run(_BASE), run(pow(_BASE, -1, 1 << 64))
 
-
-def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64 and their inverses, ``length`` or more of each."""
-    return _powers(max(BLOCK_BYTES * 2, 1 << (length - 1).bit_length()))
+def _folded(values: np.ndarray) -> np.ndarray:
+    """Smaller numbers with the same rest modulo the prime 2**31 - 1."""
+    return (values & np.uint64(_PRIME)) + (values >> np.uint64(31))
 
 
 def range_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of every ``values[start:end]``; equal runs hash equally wherever they stand."""
-    up, down = powers(len(values) + 1)
+    """64-bit hash of every ``values[start:end]``; equal runs hash equally wherever they stand.
+
+    ``values`` are bytes, or 64-bit numbers that are hashes themselves.  The hash is made of two
+    polynomials modulo a prime.  Modulo a power of two, texts made of two alternating patterns
+    would collide whatever the base.
+    """
+    length = max(BLOCK_BYTES * 2, 1 << len(values).bit_length())
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return mixed((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    found = (end - start).astype(np.uint64) << np.uint64(31)
+    for shift, base in ((0, _BASES[0]), (32, _BASES[1])):
+        if values.dtype == np.uint8:
+            part = _powers(base, length)[:len(values)] * values
+            if len(values) >> 24:  # the sum of more bytes could overflow
+                part = _folded(part)
+        else:
+            part = (values >> np.uint64(shift)) & np.uint64(_PRIME)
+            part = _folded(part * _powers(base, length)[:len(values)])
+        np.cumsum(part, out=total[1:])
+        run = _folded(_folded(total[end] - total[start]))
+        run = _folded(_folded(run * _powers(pow(base, -1, _PRIME), length)[start]))
+        found = mixed(found ^ np.where(run >= _PRIME, run - np.uint64(_PRIME), run))
+    return found
 
 
 def release_memory() -> None:
@@ -117,7 +136,7 @@ def word_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Wo
 
 def word_hashes(words: Words, data: np.ndarray | None = None) -> np.ndarray:
     """64-bit hash of each word; ``data`` may be a changed copy of the bytes, as in lower case."""
-    return range_hash(_BYTE_VALUES[words.data if data is None else data], words.start, words.end)
+    return range_hash(words.data if data is None else data, words.start, words.end)
 
 
 def single_spaced(words: Words) -> Words:

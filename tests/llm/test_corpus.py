@@ -57,6 +57,10 @@ def texts() -> list[tuple]:
         made.append(" ".join(near))
     made += [" ".join(some(20) + shared[a:b] + some(9)) for a, b in ((0, 70), (0, 70), (5, 60), (0, 49))]
     made += [" ".join(some(4_000))]
+    # Words and word orders of two alternating patterns, each the other's opposite.
+    turns = [bin(i).count("1") % 2 for i in range(4_096)]
+    made += ["".join("ab"[t ^ flip] for t in turns[:n]) for n in (1_024, 4_096) for flip in (0, 1)]
+    made += [" ".join(f"{i} {'xy'[t ^ flip]}" + " of" * 8 for i, t in enumerate(turns[:1_024])) for flip in (0, 1)]
     ids = rng.sample(range(1_000), len(made))
     return [(i, t, "x", 1) for i, t in zip(ids, made, strict=True)]
 
