@@ -24,6 +24,7 @@ DRIVER_CELLS = 100_000
 TOPICS = 8
 _WIDTH = 512
 _ROWS = 4_096  # texts whose vectors are held at once
+_SCALE = 1 << 14
 
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], budget: float, rounds: int = 500,
@@ -50,57 +51,70 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], budget: float, rounds: in
     return fitted
 
 
-def _counted_words(column: pa.Array) -> pa.Array:
-    """For each text, the kinds of its words and how often it has them, as count * width + kind."""
-    values, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+def unused_names(df: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, with underscores before those that a table already has."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in wanted:
+        while name.lower() in taken:
+            name = "_" + name
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
+def _vectors(column: pa.Array) -> pa.Array:
+    """Unit vectors of the texts' word counts, by kinds of words, as 16-bit whole numbers."""
+    parts = [np.zeros((0, _WIDTH), np.int16)]
     for words in wa.word_blocks(column):
         kind = (wa.word_hashes(words) >> np.uint64(55)).astype(np.int64)
-        cells, counts = np.unique(words.row * _WIDTH + kind, return_counts=True)
-        values.append(counts * _WIDTH + cells % _WIDTH)
-        sizes.append(np.bincount(cells // _WIDTH, minlength=words.n_texts))
-    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
+        for at in range(0, words.n_texts, _ROWS):  # a block can hold any number of empty texts
+            last = min(at + _ROWS, words.n_texts)
+            a, b = words.word_from[at], words.word_to[last - 1]
+            size = (words.word_to - words.word_from)[at:last]
+            cells = np.repeat(np.arange(last - at), size) * _WIDTH + kind[a:b]
+            rows = np.sqrt(np.bincount(cells, minlength=(last - at) * _WIDTH)).reshape(-1, _WIDTH)
+            rows *= _SCALE / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+            parts.append(np.rint(rows).astype(np.int16))
+    rows = np.concatenate(parts)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (_WIDTH * 2)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows)])
 
 
 def word_kinds(text: Column) -> Column:
-    """Hashed word counts of a text, which is all that topics are learnt from."""
-    @F.arrow_udf("array<long>")
+    """How often a text has each kind of word, which is all that topics are learnt from."""
+    @F.arrow_udf("binary")
     def counted(texts: pa.Array) -> pa.Array:
-        return _counted_words(texts)
+        return _vectors(texts)
 
     return counted.asNondeterministic()(text)  # keeps the planner from running it twice
 
 
 def _unit_rows(column: pa.Array):
-    """(packed counts, their row, unit vectors) for some texts at a time."""
+    """(whole numbers, unit vectors) for some texts at a time."""
     for at in range(0, len(column), _ROWS):
-        part = column.slice(at, _ROWS)
-        packed = part.flatten().to_numpy(zero_copy_only=False)
-        size = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        row = np.repeat(np.arange(len(size)), size)
-        rows = np.zeros((len(size), _WIDTH), np.float32)
-        rows[row, packed % _WIDTH] = np.sqrt(packed // _WIDTH)
-        yield packed, row, rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        rows = np.frombuffer(b"".join(column.slice(at, _ROWS).to_pylist()), np.int16).reshape(-1, _WIDTH)
+        yield rows, rows.astype(np.float32) / np.float32(_SCALE)
 
 
 def _next_start(centres: np.ndarray):
     """The text of a partition that wins the draw for the next starting centre.
 
-    The chance of a text grows with its squared distance from the centres so far.  The draw
-    depends on the words alone, so copies of a text have one chance together.
+    The chance of a text grows steeply with its distance from the centres so far, so that a topic
+    without one wins over many texts near a centre.  The draw depends on the words alone, so
+    copies of a text have one chance together.
     """
     def run(batches):
         best = (np.inf, b"")
+        odd = wa.mixed(np.arange(1, _WIDTH // 4 + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
-            for packed, row, rows in _unit_rows(batch.column("words")):
-                mixed = wa.mixed(packed.astype(np.uint64) ^ np.uint64(len(centres) << 48))
-                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-                ends = np.searchsorted(row, np.arange(len(rows) + 1))
-                drawn = ((total[ends[1:]] - total[ends[:-1]]) >> np.uint64(11)) / 2.0**53
+            for whole, rows in _unit_rows(batch.column("words")):
+                total = (whole.view(np.uint64) * odd).sum(axis=1, dtype=np.uint64)
+                drawn = (wa.mixed(total ^ np.uint64(len(centres) << 48)) >> np.uint64(11)) / 2.0**53
                 away = 1 - (rows @ centres.T).max(axis=1, initial=0)
-                fit = (away > 1e-5) & (drawn > 0)
+                fit = (away > 1e-3) & (drawn > 0) & whole.any(axis=1)
                 if fit.any():
-                    key = np.where(fit, -np.log(np.where(fit, drawn, 1)) / np.where(fit, away, 1),
+                    key = np.where(fit, -np.log(np.where(fit, drawn, 1)) / np.where(fit, away, 1) ** 3,
                                    np.inf)
                     best = min(best, (float(key.min()), rows[key.argmin()].tobytes()))
         if best[1]:
@@ -113,10 +127,10 @@ def _topic_sums(centres: np.ndarray):
     def run(batches):
         sums = np.zeros(centres.shape, np.int64)
         for batch in batches:
-            for _, _, rows in _unit_rows(batch.column("words")):
+            for whole, rows in _unit_rows(batch.column("words")):
                 near = (rows @ centres.T).argmax(axis=1)
                 member = (near == np.arange(len(centres))[:, None]).astype(np.float64)
-                sums += (member @ np.rint(rows * np.float64(1 << 20))).astype(np.int64)
+                sums += (member @ whole.astype(np.float64)).astype(np.int64)
         topic, kind = np.nonzero(sums)
         yield pa.RecordBatch.from_arrays(
             [pa.array(topic), pa.array(kind), pa.array(sums[topic, kind])], ["topic", "kind", "n"])
@@ -128,6 +142,7 @@ def learn_topics(docs: DataFrame, words_col: str, topics: int = TOPICS,
     """Topic centres of all documents, by spherical k-means on their ``word_kinds``.
 
     Every step reads the column again, so it should be stored.  Only centres reach the driver.
+    Centres that still move after so many ``rounds`` are taken as they are.
     """
     ship_package(docs.sparkSession)
     words = docs.select(F.col(words_col).alias("words"))
@@ -157,7 +172,7 @@ def topic_of(words: Column, centres: np.ndarray) -> Column:
     """Number of the nearest topic, as text, from ``word_kinds``."""
     @F.arrow_udf("string")
     def nearest(column: pa.Array) -> pa.Array:
-        near = [(rows @ centres.T).argmax(axis=1) for _, _, rows in _unit_rows(column)]
+        near = [(rows @ centres.T).argmax(axis=1) for _, rows in _unit_rows(column)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *near])).cast(pa.string())
 
     return nearest.asNondeterministic()(words)  # keeps the planner from running it twice
@@ -221,7 +236,8 @@ def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,
     own share of the corpus, tempered.  Nulls form one group, together with values that given
     targets leave out.  About ``share`` of all tokens are drawn, and no document twice.  Each
     document is drawn on its own by a hash of its id, so a repeated run draws the same ones.
-    Documents without any token are not drawn.
+    Documents without any token are not drawn.  Rows that share an id are drawn together if they
+    are of the same combination, and so are those with a null id.
 
     Up to ``driver_cells`` combinations of values are fitted on the driver, and more in Spark.
 
@@ -229,15 +245,15 @@ def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "raking")
-    names = [f"_g{i}" for i in range(len(groups))]
+    weight, chosen, *names = unused_names(docs, "_tokens", "_chance", *(f"_g{i}" for i in range(len(groups))))
     given = [(targets or {}).get(group) for group in groups]
     marked = docs.withColumns({
-        "_tokens": F.coalesce(tokens.cast("double"), F.lit(0.0)),
+        weight: F.coalesce(tokens.cast("double"), F.lit(0.0)),
         **{n: F.coalesce(c.cast("string"), F.lit(OTHER)) for n, c in zip(names, groups.values())}})
     marked = marked.withColumns({
         n: F.when(F.col(n).isin(list(known)), F.col(n)).otherwise(OTHER)
         for n, known in zip(names, given) if known is not None})
-    cells = stored(spark, marked.groupBy(*names).agg(F.sum("_tokens").alias("_tokens"))
+    cells = stored(spark, marked.groupBy(*names).agg(F.sum(weight).alias("_tokens"))
                    .where("_tokens > 0"), f"{folder}/cells")
     goals, size = [], 1
     for name, known in zip(names, given, strict=True):
@@ -251,9 +267,9 @@ def mix_documents(docs: DataFrame, groups: Mapping[str, Column], tokens: Column,
     few = size <= driver_cells
     fitted = _rake_here(cells, goals, share) if few else _rake_table(cells, goals, share, folder)
     chance = fitted.where("_fitted > 0").select(
-        *names, (F.col("_fitted") / F.col("_tokens")).alias("_chance"))
+        *names, (F.col("_fitted") / F.col("_tokens")).alias(chosen))
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(1 << 40)) / float(1 << 40)
     return (marked.join(F.broadcast(chance) if few else chance, names)
-            .where(draw < F.col("_chance"))
+            .where(draw < F.col(chosen))
             .select(*(c for c in docs.columns if c != "inclusion_probability"),
-                    F.col("_chance").alias("inclusion_probability")))
+                    F.col(chosen).alias("inclusion_probability")))

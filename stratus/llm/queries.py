@@ -18,7 +18,7 @@ from stratus.llm.filter_audit import audit_filters, count_failures
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import identify_languages, train_language_model
 from stratus.llm.line_runs import remove_repeated_lines
-from stratus.llm.mixing import learn_topics, mix_documents, topic_of, word_kinds
+from stratus.llm.mixing import learn_topics, mix_documents, topic_of, unused_names, word_kinds
 from stratus.llm.packing import pack_documents
 from stratus.llm.substring_dedup import remove_repeated_passages
 from stratus.llm.token_alignment import align_tokens, count_links
@@ -86,12 +86,13 @@ def balanced_documents(docs: DataFrame) -> DataFrame:
     """Draw documents so that sources, languages and topics have balanced shares of tokens."""
     spark = docs.sparkSession
     ship_package(spark)
-    marked = stored(spark, docs.withColumns({"_words": word_kinds(F.col("text")),
-                                             "_n_tokens": token_count(docs, vocabulary_path())}),
+    words, tokens = unused_names(docs, "_words", "_n_tokens")
+    marked = stored(spark, docs.withColumns({words: word_kinds(F.col("text")),
+                                             tokens: token_count(docs, vocabulary_path())}),
                     run_folder(spark, "mixing"))
     groups = {"source": F.col("source"), "language": F.col("lang"),
-              "topic": topic_of(F.col("_words"), learn_topics(marked, "_words"))}
-    return mix_documents(marked, groups, F.col("_n_tokens")).drop("_words", "_n_tokens")
+              "topic": topic_of(F.col(words), learn_topics(marked, words))}
+    return mix_documents(marked, groups, F.col(tokens)).drop(words, tokens)
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
