@@ -18,18 +18,32 @@ from stratus.session import run_folder
 from stratus.sources.tables import read_table, stored
 
 
+def _numbered(docs: DataFrame) -> tuple[dict[str, str], DataFrame]:
+    """The documents with numbered columns, which no result of an operator can clash with."""
+    places = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    return places, docs.toDF(*places.values())
+
+
+def _named(docs: DataFrame, places: dict[str, str]) -> DataFrame:
+    return docs.select(*(F.col(v).alias(c) for c, v in places.items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any language; the others get the language that was found."""
-    model = train_language_model(docs)
-    found = identify_languages(docs, model, carry=tuple(c for c in docs.columns if c != "doc_id"))
-    return (found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred"))
-            .select(*docs.columns))
+    places, plain = _numbered(docs)
+    found = identify_languages(plain, train_language_model(docs), places["doc_id"], places["text"],
+                               carry=tuple(v for c, v in places.items() if c != "doc_id"))
+    return _named(found.where(F.col("lang_pred") != UNKNOWN)
+                  .withColumn(places["lang"], F.col("lang_pred")), places)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Delete repeated runs of lines, and documents that consist of nothing else."""
-    return (remove_repeated_lines(docs).where("lines_removed = 0 or text <> ''")
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+    places, plain = _numbered(docs)
+    text = F.col(places["text"])
+    left = (remove_repeated_lines(plain, places["doc_id"], places["text"])
+            .where((F.col("lines_removed") == 0) | (text != "")))
+    return _named(left.withColumn(places["n_chars"], F.char_length(text).cast("long")), places)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
