@@ -44,3 +44,11 @@ def trip_distance_km() -> Column:
     """Pickup-to-dropoff Manhattan distance of a fare_trips row."""
     return manhattan_km("pickup_latitude", "pickup_longitude",
                         "dropoff_latitude", "dropoff_longitude")
+
+
+def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
+    """Shortest way along a spherical Earth (haversine); NULL if any input is."""
+    lat1, lon1, lat2, lon2 = (F.radians(col(c)) for c in (lat1, lon1, lat2, lon2))
+    half = (F.sin((lat2 - lat1) / 2) ** 2
+            + F.cos(lat1) * F.cos(lat2) * F.sin((lon2 - lon1) / 2) ** 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(half)))

@@ -8,14 +8,15 @@ import pytest
 
 from conftest import duck, rows
 from stratus.compare import diff_rows
-from stratus.plans import (fares, fares_sql, feed, feed_sql, models, stations, stations_sql,
-                           weather, weather_sql)
+from stratus.plans import (fares, fares_sql, feed, feed_sql, models, station_matching,
+                           station_matching_sql, stations, stations_sql, weather, weather_sql)
 from stratus.streaming import feed_stream
 
 
 def _pairs():
     out = []
     for modules, sql_module in (((weather,), weather_sql), ((stations,), stations_sql),
+                                ((station_matching,), station_matching_sql),
                                 ((fares, models), fares_sql),
                                 ((feed, feed_stream), feed_sql)):
         for name in dir(sql_module):
