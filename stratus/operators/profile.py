@@ -8,6 +8,8 @@ the column count.  Partial (map-side) aggregation absorbs hot groups.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,20 +56,40 @@ def duplicate_listing(df: DataFrame, id_col: str) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric summaries
 
-def value_percentiles(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
-                      label: str = "variable") -> DataFrame:
-    """(label, percentiles) per named expression that has any value; NULL and NaN are missing.
+def value_summary(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
+                  label: str = "variable") -> DataFrame:
+    """n, mean, std, min, max and percentiles of each variable, all from one count per value.
 
-    Percentiles are exact, linearly interpolated at 0-based position p * (n - 1).  Rows are
-    counted per value first, so the last step sees each distinct value once, however many
-    rows and tasks there are.  Meant for readings in fixed steps, which have few values.
+    Percentiles are exact, linearly interpolated at 0-based position p * (n - 1).  Meant for
+    readings in fixed steps: they have few values, however many rows and tasks there are.
     """
     pairs = [F.struct(F.lit(name).alias(label), nan_to_null(expr.cast("double")).alias("_value"))
              for name, expr in variables.items()]
     counts = (df.select(F.inline(F.array(*pairs))).where(F.col("_value").isNotNull())
               .groupBy(label, "_value").agg(F.count(F.lit(1)).alias("_n")))
-    return counts.groupBy(label).agg(F.percentile("_value", percentiles, F.col("_n"))
-                                     .alias("percentiles"))
+    # Distances from the smallest value keep the squares of large, close readings exact.
+    above = F.col("_value") - F.min("_value").over(Window.partitionBy(label))
+    n, first, second = F.sum("_n"), F.sum(F.col("_above") * F.col("_n")), F.sum(F.col("_above") ** 2 * F.col("_n"))
+    found = counts.withColumn("_above", above).groupBy(label).agg(
+        n.alias("_total"), (F.min("_value") + first / n).alias("mean"),
+        F.when(n > 1, F.sqrt(F.greatest(second - first * first / n, F.lit(0.0)) / F.greatest(n - 1, F.lit(1)))).alias("std"),
+        F.min("_value").alias("min"), F.max("_value").alias("max"),
+        F.percentile("_value", percentiles, F.col("_n")).alias("percentiles"))
+    names = df.sparkSession.createDataFrame([(name,) for name in variables], f"`{label}` STRING")
+    return names.join(found, label, "left").withColumn("n", F.coalesce("_total", F.lit(0))).drop("_total")
+
+
+def row_summary(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
+                label: str = "variable") -> DataFrame:
+    """The same columns for variables with any number of values, in bounded memory."""
+    structs = []
+    for name, expr in variables.items():
+        v = nan_to_null(expr.cast("double"))
+        structs.append(F.struct(F.lit(name).alias(label), F.count(v).alias("n"), F.avg(v).alias("mean"),
+                                F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
+    refined = df.sparkSession.createDataFrame(list(exact_quantiles(df, variables, percentiles).items()),
+                                              f"`{label}` STRING, percentiles ARRAY<DOUBLE>")
+    return df.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows")).join(refined, label, "left")
 
 
 def numeric_summary(df: DataFrame, variables: dict[str, Column], percentiles: list[float],
@@ -76,26 +98,14 @@ def numeric_summary(df: DataFrame, variables: dict[str, Column], percentiles: li
     """One row per named expression: n, mean, std, min, percentiles..., max.
 
     ``variables`` maps a row label to a numeric expression; NULL and NaN are
-    missing.  Moments come from one aggregation and percentiles from counts per
-    value; variables named in ``unbounded`` (ids, continuous values) get their
-    percentiles from bounded-memory refinement instead.
+    missing.  All figures come from one count of rows per value; variables named
+    in ``unbounded`` (ids, continuous values) are summarized from their rows.
     """
-    structs = []
-    for name, expr in variables.items():
-        v = nan_to_null(expr.cast("double"))
-        fields = [F.lit(name).alias(label), F.count(v).alias("n"), F.avg(v).alias("mean")]
-        if with_std:
-            fields.append(F.stddev_samp(v).alias("std"))
-        structs.append(F.struct(*fields, F.min(v).alias("min"), F.max(v).alias("max")))
-    moments = df.agg(F.array(*structs).alias("_rows")).select(F.inline("_rows"))
-    picked = value_percentiles(df, {k: v for k, v in variables.items() if k not in unbounded},
-                               percentiles, label)
-    if unbounded:
-        refined = exact_quantiles(df, {k: variables[k] for k in unbounded}, percentiles)
-        picked = picked.unionByName(df.sparkSession.createDataFrame(
-            list(refined.items()), f"`{label}` STRING, percentiles ARRAY<DOUBLE>"))
+    few = {k: v for k, v in variables.items() if k not in unbounded}
+    parts = [make(df, some, percentiles, label) for make, some in (
+        (value_summary, few), (row_summary, {k: variables[k] for k in unbounded})) if some]
     spread = [F.col("percentiles")[i].alias(name) for i, name in enumerate(names)]
-    return moments.join(picked, label, "left").select(
+    return reduce(DataFrame.unionByName, parts).select(
         label, "n", "mean", *(["std"] if with_std else []), "min", *spread, "max")
 
 

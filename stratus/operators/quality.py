@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions.geo import NYC_BOX, in_box
-from stratus.operators.profile import value_percentiles
-from stratus.operators.quantiles import exact_quantiles
+from stratus.operators.profile import value_summary
+from stratus.operators.quantiles import exact_quantiles, sketched_quantiles
 
 FLAGS = ["fare_bad", "passenger_bad", "pickup_bad", "dropoff_bad"]
 MAX_PASSENGERS = 6
@@ -50,9 +50,9 @@ def impute_single_invalid(flagged: DataFrame) -> DataFrame:
     value; one fare and at most six passenger counts reach the driver.
     """
     kept = flagged.where((F.col("n_invalid") <= 1) & ~F.col("pickup_bad") & ~F.col("dropoff_bad"))
-    fares = value_percentiles(kept.where(~F.col("fare_bad")), {"fare": F.col("fare_amount")},
-                              [0.5]).first()
-    fare_med = fares["percentiles"][0] if fares else None
+    fares = value_summary(kept.where(~F.col("fare_bad")), {"fare": F.col("fare_amount")},
+                          [0.5]).first()
+    fare_med = fares["percentiles"][0] if fares["percentiles"] else None
     counts = sorted(tuple(r) for r in kept.where(~F.col("passenger_bad"))
                     .groupBy("passenger_count").count().collect())
     upto = list(accumulate(n for _, n in counts))
@@ -69,25 +69,19 @@ def impute_single_invalid(flagged: DataFrame) -> DataFrame:
         .when(F.col("passenger_bad"), F.lit("passenger_count")).alias("imputed"))
 
 
-def box_fences(df: DataFrame, variables: dict[str, Column], approx_accuracy: int | None = None,
+def box_fences(df: DataFrame, variables: dict[str, Column], approximate: bool = False,
                k: float = 1.5) -> DataFrame:
     """Box-plot fences and outlier counts per variable over its non-NULL values.
 
     Quartiles are exact (linear at p * (n - 1), by bounded-memory refinement,
     since coordinates and distances have nearly as many distinct values as
-    rows) or, with ``approx_accuracy``, from Spark's quantile sketch with rank
-    error at most n / accuracy.  The quartiles (two numbers per variable) are
+    rows) or, if ``approximate``, from mergeable sketches.  The quartiles (two numbers per variable) are
     taken to the driver and the outlier counts come from one more aggregation.
     """
-    if approx_accuracy:
-        aggs = []
-        for name, expr in variables.items():
-            v = expr.cast("double")
-            aggs += [F.count(v).alias(f"{name}__n"),
-                     F.percentile_approx(v, [0.25, 0.75], approx_accuracy).alias(f"{name}__q")]
-        first = df.agg(*aggs).first()
-        quartiles = {name: first[f"{name}__q"] for name in variables}
-        counts = {name: int(first[f"{name}__n"]) for name in variables}
+    if approximate:
+        found = sketched_quantiles(df, variables, [0.25, 0.75])
+        counts = {name: n for name, (n, _) in found.items()}
+        quartiles = {name: q for name, (_, q) in found.items()}
     else:
         quartiles = exact_quantiles(df, variables, [0.25, 0.75])
         counts = None

@@ -35,6 +35,8 @@ BUCKETS = 4096
 # A range with at most this many rows is finished by an exact value count
 # (ranked on the executors; one row per target reaches the driver).
 EXACT_ROWS = 2_000
+SKETCH_SIZE = 2_000
+_MERGED_AT_ONCE = 64
 
 
 def _long(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -151,3 +153,27 @@ def _finish_exact(spark, long: DataFrame, small: dict) -> None:
     counts = inside.groupBy("t", "rank", "below", "v").agg(F.count(F.lit(1)).alias("n"))
     for r in _holding_rank(counts, "v").collect():
         small[keys[r["t"]]]["value"] = r["v"]
+
+
+def sketched_quantiles(df: DataFrame, variables: dict[str, Column], ps: list[float],
+                       k: int = SKETCH_SIZE) -> dict[str, tuple[int, list[float] | None]]:
+    """Count of non-NULL values and approximate quantiles of each variable, from one pass.
+
+    Each quantile is one of the values, with a rank that is off by about 2.3 / k of all rows.
+    Every task makes a small sketch per variable.  Sketches are merged in levels of
+    ``_MERGED_AT_ONCE``, so no task meets those of the whole table.
+    """
+    names = list(variables)
+    values = df.select(*(e.cast("double").alias(f"v{i}") for i, e in enumerate(variables.values())),
+                       F.spark_partition_id().alias("part"))
+    at = range(len(names))
+    level = values.groupBy((F.col("part") / _MERGED_AT_ONCE).cast("int").alias("part")).agg(
+        *(F.count(f"v{i}").alias(f"n{i}") for i in at),
+        *(F.kll_sketch_agg_double(f"v{i}", k).alias(f"s{i}") for i in at))
+    totals = [*(F.sum(f"n{i}").alias(f"n{i}") for i in at), *(F.kll_merge_agg_double(f"s{i}").alias(f"s{i}") for i in at)]
+    level = level.groupBy((F.col("part") / _MERGED_AT_ONCE).cast("int").alias("part")).agg(*totals)
+    wanted = F.array(*map(F.lit, ps))
+    found = level.agg(*totals).select(
+        *(F.coalesce(f"n{i}", F.lit(0)).alias(f"n{i}") for i in at),
+        *(F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"s{i}", wanted)).alias(f"q{i}") for i in at)).first()
+    return {name: (found[f"n{i}"], found[f"q{i}"]) for i, name in enumerate(names)}

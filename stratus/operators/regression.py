@@ -16,12 +16,15 @@ Only these (d+1)^2 numbers per group reach the driver, whatever the row count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SGD_CHAIN_ROWS = 1_000
+
 
 @dataclass
 class Moments:
@@ -185,32 +188,25 @@ def gd_path(m: Moments, eta: float, steps: int) -> list[np.ndarray]:
     return path
 
 
-def minibatch_gd(batches: list[Moments], eta: float, epochs: int, seed: int = 7
-                 ) -> np.ndarray:
-    """Mini-batch gradient descent over fixed batches, visited in a new order each epoch.
+def minibatch_passes(batches: list[Moments], eta: float, seed: int = 7) -> Iterator[np.ndarray]:
+    """Mini-batch gradient descent over fixed batches: the weights after each pass over all.
 
-    Each step uses one batch's exact mean-squared-error gradient,
-    (2/n_b)(G_b w - Z_b'y_b).  The step size decays as eta / (1 + t / T) with T
-    one epoch, and the result averages the iterates of the last epoch.
+    Batches come in a new order each time.  A step uses one batch's exact gradient of the mean
+    squared error, (2/n_b)(G_b w - Z_b'y_b), and a size that decays as eta / (1 + t / T) with T
+    one pass.  The weights of a pass are the mean of its iterates.
     """
     rng = np.random.default_rng(seed)
+    batches = [b for b in batches if b.n]
     w = np.zeros(len(batches[0].zy))
-    t = 0
-    per_epoch = len(batches)
-    avg = np.zeros_like(w)
-    for epoch in range(epochs):
-        if epoch == epochs - 1:
-            avg[:] = 0.0
-        for i in rng.permutation(per_epoch):
+    done = 0
+    while True:
+        total = np.zeros_like(w)
+        for i in rng.permutation(len(batches)):
             b = batches[i]
-            if b.n == 0:
-                continue
-            rate = eta / (1.0 + t / per_epoch)
-            w = w - rate * (2.0 / b.n) * (b.gram @ w - b.zy)
-            t += 1
-            if epoch == epochs - 1:
-                avg += w
-    return avg / per_epoch
+            w = w - eta / (1.0 + done / len(batches)) * (2.0 / b.n) * (b.gram @ w - b.zy)
+            done += 1
+            total += w
+        yield total / len(batches)
 
 
 def linear_prediction(w: np.ndarray, features: list[str]) -> Column:
@@ -221,36 +217,25 @@ def linear_prediction(w: np.ndarray, features: list[str]) -> Column:
     return expr
 
 
-def sgd_shard(rows, w0: np.ndarray, eta0: float, epochs: int, seed: int) -> tuple[np.ndarray, int]:
-    """Sequential SGD on one shard of (features..., label) rows, one row per step.
+def sgd_shard(rows: np.ndarray, start: np.ndarray, eta: float, seed: int,
+              chain_rows: int = SGD_CHAIN_ROWS) -> np.ndarray:
+    """One pass of stochastic gradient descent over the (features..., label) rows of a shard.
 
-    Step size eta0 / (1 + t / n); returns the average of the last epoch's
-    iterates and the shard's row count.  The loop runs on plain floats: one
-    step is a handful of multiply-adds.
+    The shuffled rows are dealt into chains of about ``chain_rows`` rows.  Each chain descends from
+    ``start`` by one row at a time, all chains at once.  Returns the mean of all iterates.
     """
-    data = np.asarray(rows, dtype=float).tolist()
-    n = len(data)
-    if n == 0:
-        return w0.copy(), 0
-    order_rng = np.random.default_rng(seed)
-    w = [float(v) for v in w0]
-    d = len(w)
-    feats = range(1, d)
-    avg = [0.0] * d
-    t = 0
-    for epoch in range(epochs):
-        last = epoch == epochs - 1
-        for i in order_rng.permutation(n).tolist():
-            r = data[i]
-            pred = w[0]
-            for j in feats:
-                pred += w[j] * r[j - 1]
-            g = 2.0 * (pred - r[-1]) * eta0 / (1.0 + t / n)
-            w[0] -= g
-            for j in feats:
-                w[j] -= g * r[j - 1]
-            t += 1
-            if last:
-                for j in range(d):
-                    avg[j] += w[j]
-    return np.array(avg) / n, n
+    n = len(rows)
+    chains = max(1, n // chain_rows)
+    steps = -(-n // chains)
+    place = np.full(steps * chains, -1)
+    place[:n] = np.random.default_rng(seed).permutation(n)
+    used = (place >= 0).reshape(steps, chains)
+    x = np.column_stack([np.ones(n), rows[:, :-1]])[place].reshape(steps, chains, -1)
+    y = rows[place, -1].reshape(steps, chains)
+    w = np.tile(start, (chains, 1))
+    total = np.zeros_like(start)
+    for t in range(steps):
+        error = ((w * x[t]).sum(axis=1) - y[t]) * used[t]
+        w = w - 2.0 * eta * error[:, None] * x[t]
+        total += w[used[t]].sum(axis=0)
+    return total / n

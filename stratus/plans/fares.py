@@ -17,7 +17,6 @@ from stratus.session import run_folder
 from stratus.sources.tables import TRIPS, read_table, stored, write_table
 
 HIST_BINS = 20
-APPROX_ACCURACY = 2000
 
 
 def trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,9 +116,8 @@ def iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_iqr_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Box-plot fences from sketched quartiles (rank error <= n / 2000) and outlier counts."""
-    return quality.box_fences(trips(spark, base_dir), _outlier_inputs(),
-                              approx_accuracy=APPROX_ACCURACY)
+    """Box-plot fences from sketched quartiles (rank error about n / 900) and outlier counts."""
+    return quality.box_fences(trips(spark, base_dir), _outlier_inputs(), approximate=True)
 
 
 # ---------------------------------------------------------------- distributions

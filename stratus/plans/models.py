@@ -15,8 +15,10 @@ moments per split (or per fold, per mini-batch).  Fits run on those moments.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -54,9 +56,9 @@ MINIBATCHES = 64
 MINIBATCH_ETA = 0.1
 MINIBATCH_EPOCHS = 60
 SGD_SHARD_ROWS = 50_000
-SGD_ROUNDS = 1
-SGD_EPOCHS = 3
+SGD_PASSES = 4
 SGD_ETA = 0.005
+CONVERGENCE_EPOCHS = 10
 RESIDUAL_GROUPS = 10
 
 _COEF_SCHEMA = "term STRING, coefficient DOUBLE"
@@ -173,9 +175,9 @@ def _fit_model(study: FareStudy, name: str) -> np.ndarray:
     if name == "batch_gd":
         return reg.gd_path(m, GD_ETA, GD_STEPS)[-1]
     if name == "minibatch_gd":
-        return _minibatch_fit(study)
+        return _nth(_minibatch_passes(study), MINIBATCH_EPOCHS)
     if name == "parallel_sgd":
-        return _parallel_sgd_fit(study)
+        return _nth(_sgd_passes(study), SGD_PASSES)
     raise KeyError(name)
 
 
@@ -355,12 +357,16 @@ def gd_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
         rows, "eta DOUBLE, steps INT, train_mse DOUBLE, test_mse DOUBLE, diverged BOOLEAN")
 
 
-def _minibatch_fit(study: FareStudy) -> np.ndarray:
+def _minibatch_passes(study: FareStudy) -> Iterator[np.ndarray]:
+    """Weights after each pass of mini-batch descent over 64 hash batches."""
     batch = F.pmod(F.xxhash64("key", F.lit(11)), F.lit(MINIBATCHES))
     train = study.rows.where(F.col("split") == "train").withColumn("_batch", batch)
     per = reg.moments(train, Z, LABEL, by="_batch")
-    batches = [per[k] for k in sorted(per)]
-    return reg.minibatch_gd(batches, MINIBATCH_ETA, MINIBATCH_EPOCHS)
+    return reg.minibatch_passes([per[k] for k in sorted(per)], MINIBATCH_ETA)
+
+
+def _nth(passes: Iterator[np.ndarray], n: int) -> np.ndarray:
+    return next(islice(passes, n - 1, None))
 
 
 def minibatch_gd(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,39 +374,35 @@ def minibatch_gd(spark: SparkSession, base_dir: str) -> DataFrame:
     return _coefficients(spark, prepare(spark, base_dir).fit("minibatch_gd"))
 
 
-def _shard_fitter(start: np.ndarray, rnd: int):
-    """The per-shard SGD step of one round, as a function of the shard's rows."""
+def _shard_step(start: np.ndarray, done: int):
+    """One pass over the rows of a shard, from the weights that all shards share."""
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         shard = int(pdf["_shard"].iloc[0])
         # Rows arrive in shuffle order; sorting by key makes a retried task repeat the same fit.
         pdf = pdf.sort_values("key", kind="stable")
-        wt, m = reg.sgd_shard(pdf[Z + [LABEL]].to_numpy(), start, SGD_ETA, SGD_EPOCHS,
-                              seed=1000 * rnd + shard)
-        return pd.DataFrame([[shard, m] + list(wt)],
-                            columns=["shard", "n"] + [f"w{i}" for i in range(len(TERMS))])
+        w = reg.sgd_shard(pdf[Z + [LABEL]].to_numpy(float), start, SGD_ETA / (1 + done), seed=1000 * done + shard)
+        return pd.DataFrame([[len(pdf), *w]], columns=["n"] + [f"w{i}" for i in range(len(TERMS))])
     return fit
 
 
-def _parallel_sgd_fit(study: FareStudy) -> np.ndarray:
-    """SGD per bounded shard, then a row-weighted average of the shard weights.
+def _sgd_passes(study: FareStudy) -> Iterator[np.ndarray]:
+    """Weights after each pass of stochastic descent over all training rows.
 
-    Shards hold about SGD_SHARD_ROWS rows each.  Each round starts every shard
-    from the previous round's average (iterative parameter mixing).
+    Rows lie in shards of about SGD_SHARD_ROWS.  After each pass the shards' weights are averaged
+    by rows in Spark, and every shard goes on from the average; no more than that reaches the driver.
     """
     ship_package(study.rows.sparkSession)
-    n = study.train.n
-    shards = max(2, math.ceil(n / SGD_SHARD_ROWS))
+    shards = max(2, math.ceil(study.train.n / SGD_SHARD_ROWS))
     train = study.rows.where(F.col("split") == "train") \
         .withColumn("_shard", F.pmod(F.xxhash64("key", F.lit(5)), F.lit(shards))) \
         .select("_shard", "key", *Z, LABEL)
+    schema = "n BIGINT, " + ", ".join(f"w{i} DOUBLE" for i in range(len(TERMS)))
     w = np.zeros(len(TERMS))
-    schema = "shard INT, n BIGINT, " + ", ".join(f"w{i} DOUBLE" for i in range(len(TERMS)))
-    for rnd in range(SGD_ROUNDS):
-        fit = _shard_fitter(w.copy(), rnd)
-        parts = train.groupBy("_shard").applyInPandas(fit, schema)
+    for done in count():
+        parts = train.groupBy("_shard").applyInPandas(_shard_step(w, done), schema)
         w = np.array(parts.agg(*[F.sum(F.col(f"w{i}") * F.col("n")) / F.sum("n")
                                  for i in range(len(TERMS))]).first(), float)
-    return w
+        yield w
 
 
 def parallel_sgd(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -408,6 +410,16 @@ def parallel_sgd(spark: SparkSession, base_dir: str) -> DataFrame:
     return _coefficients(spark, prepare(spark, base_dir).fit("parallel_sgd"))
 
 
+def descent_convergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and test error after each pass of mini-batch and stochastic descent (0 = start)."""
+    study = prepare(spark, base_dir, store=True)
+    rows = []
+    for model, passes in (("minibatch_gd", _minibatch_passes), ("parallel_sgd", _sgd_passes)):
+        weights = chain([np.zeros(len(TERMS))], islice(passes(study), CONVERGENCE_EPOCHS))
+        rows += [(model, epoch, study.train.mse(w), study.test.mse(w)) for epoch, w in enumerate(weights)]
+    return spark.createDataFrame(rows, "model STRING, epoch INT, train_mse DOUBLE, test_mse DOUBLE")
+
+
 # ---------------------------------------------------------------- tuning and comparison
 
 def _fold_moments(study: FareStudy) -> dict[int, reg.Moments]:

@@ -139,6 +139,13 @@ def climate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(spark, out, run_folder(spark, "climate_enrichment"))
 
 
+def latest_reports(obs: DataFrame, *columns: str) -> DataFrame:
+    """The latest report of every station and day, with all or some of its columns."""
+    return obs.groupBy("location", "obs_date").agg(F.max_by(
+        F.struct(*(columns or obs.columns)), F.struct("ingested_at", "record_id")).alias("report")) \
+        .select("report.*")
+
+
 def current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest report of every station and day, whole as stored.
 
@@ -153,9 +160,7 @@ def current_observations(spark: SparkSession, base_dir: str) -> DataFrame:
         "record_id", F.first("record_id").over(day).alias("replaced_by"),
         F.row_number().over(day).alias("_rank"))
     write_table(ranked.where("_rank > 1").drop("_rank"), f"{folder}/superseded")
-    latest = obs.groupBy("location", "obs_date").agg(F.max_by(
-        F.struct(*obs.columns), F.struct("ingested_at", "record_id")).alias("report"))
-    return stored(spark, latest.select("report.*"), f"{folder}/current")
+    return stored(spark, latest_reports(obs), f"{folder}/current")
 
 
 def weather_study(spark: SparkSession, base_dir: str) -> DataFrame:

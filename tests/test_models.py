@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 
 from conftest import duck
+from stratus.operators import regression
 from stratus.plans import fares_sql, models
 
 FEATURES = ["distance_km", "passenger_count", "hour", "year"]
@@ -250,6 +251,42 @@ def test_leaderboard_ranks_all_models(spark, folder):
     assert (np.diff(board.test_rmse) >= 0).all()
 
 
+def test_leaderboard_scores_match_plain_evaluation(spark, folder, data):
+    test = data[data.split == "test"]
+    x, y = _design(test)
+    board = models.model_leaderboard(spark, folder).toPandas().set_index("model")
+    for name in models.ALL_MODELS:
+        w = _coefs(getattr(models, name if hasattr(models, name) else name + "_fit")(spark, folder))
+        e = x @ w - y
+        want = (np.sqrt(np.mean(e**2)), np.mean(np.abs(e)), 1 - np.sum(e**2) / np.sum((y - y.mean()) ** 2))
+        assert np.allclose(board.loc[name, ["test_rmse", "test_mae", "test_r2"]].astype(float), want, rtol=1e-6)
+
+
+def test_descent_convergence(spark, folder, data):
+    got = models.descent_convergence(spark, folder).toPandas()
+    assert sorted(zip(got.model, got.epoch)) == [(m, e) for m in ("minibatch_gd", "parallel_sgd") for e in range(11)]
+    for column, split in (("train_mse", "train"), ("test_mse", "test")):
+        part = data[data.split == split]
+        start = got.loc[got.epoch == 0, column]
+        assert np.allclose(start, np.mean(part.fare_amount**2), rtol=1e-9)
+    least = _mse(data[data.split == "train"], _ols(data))
+    assert (got.train_mse >= least * (1 - 1e-9)).all()
+    assert (got.train_mse[got.epoch == 10] <= 1.02 * least).all()
+
+
+def test_sgd_chains_use_every_row_once():
+    rows = np.random.default_rng(1).normal(size=(107, 3))
+    start = np.array([0.5, -1.0, 2.0])
+    one = regression.sgd_shard(rows, start, 1e-9, seed=3, chain_rows=10)
+    x = np.column_stack([np.ones(107), rows[:, :2]])
+    assert np.allclose(one, start, atol=1e-6)  # hardly any step: the mean stays at the start
+    w, total = start.copy(), 0
+    for i in np.random.default_rng(3).permutation(107):
+        w = w - 0.02 * (x[i] @ w - rows[i, 2]) * x[i]
+        total = total + w
+    assert np.allclose(regression.sgd_shard(rows, start, 0.01, seed=3), total / 107)
+
+
 def test_parallel_sgd_repeats_under_other_partitioning(spark, folder):
     first = _coefs(models.parallel_sgd(spark, folder))
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -8,8 +8,9 @@ import pytest
 
 from conftest import duck, rows
 from stratus.compare import diff_rows
-from stratus.plans import (fares, fares_sql, feed, feed_sql, models, station_matching,
-                           station_matching_sql, stations, stations_sql, weather, weather_sql)
+from stratus.plans import (fares, fares_sql, feed, feed_sql, models, station_days,
+                           station_days_sql, station_matching, station_matching_sql, stations,
+                           stations_sql, weather, weather_sql)
 from stratus.streaming import feed_stream
 
 
@@ -17,13 +18,15 @@ def _pairs():
     out = []
     for modules, sql_module in (((weather,), weather_sql), ((stations,), stations_sql),
                                 ((station_matching,), station_matching_sql),
+                                ((station_days,), station_days_sql),
                                 ((fares, models), fares_sql),
                                 ((feed, feed_stream), feed_sql)):
         for name in dir(sql_module):
             if name.endswith("_SQL") and name.isupper():
                 query = name[:-4].lower()
-                fn = next(getattr(m, query) for m in modules if hasattr(m, query))
-                out.append((query, fn, getattr(sql_module, name)))
+                fn = next((getattr(m, query) for m in modules if hasattr(m, query)), None)
+                if fn is not None and fn.__module__ in {m.__name__ for m in modules}:
+                    out.append((query, fn, getattr(sql_module, name)))
     return out
 
 
