@@ -57,3 +57,15 @@ SELECT file_name, line_no, {", ".join(typed)} FROM good WHERE rn = 1
 
 OBSERVATION_INGEST_SQL = _observation_ingest()
 FEED_STREAM_INGEST_SQL = OBSERVATION_INGEST_SQL
+
+LIVE_STATION_OUTLOOK_SQL = f"""
+WITH loaded AS ({OBSERVATION_INGEST_SQL}), binned AS (
+  SELECT location, CAST(CASE WHEN rainfall <= 0 THEN 0 WHEN rainfall <= 1 THEN 1 WHEN rainfall <= 5 THEN 2
+      WHEN rainfall <= 10 THEN 3 WHEN rainfall <= 25 THEN 4 ELSE 5 END AS INT) AS bin_id,
+    CASE rain_tomorrow WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END AS flag
+  FROM loaded WHERE rain_tomorrow IS NOT NULL AND rainfall < 188)
+SELECT location, bin_id, ['(-inf, 0.0]', '(0.0, 1.0]', '(1.0, 5.0]', '(5.0, 10.0]', '(10.0, 25.0]',
+    '(25.0, 188.0]'][bin_id + 1] AS label,
+  COUNT(*) AS n, COUNT(flag) AS n_known, COUNT(*) FILTER (flag = 1) AS n_rain, AVG(flag) AS rain_rate
+FROM binned GROUP BY location, bin_id
+"""

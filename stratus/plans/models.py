@@ -66,11 +66,14 @@ _COEF_SCHEMA = "term STRING, coefficient DOUBLE"
 
 # ---------------------------------------------------------------- model table
 
+def usable_trips(trips: DataFrame) -> DataFrame:
+    """Trips with a fare, 1 to 6 passengers and both ends in the city."""
+    return trips.where((F.col(LABEL) > 0) & F.col("passenger_count").between(1, 6) & fares.inside_city())
+
+
 def model_rows_from(trips: DataFrame) -> DataFrame:
     """Trips usable for the model, with their features (no split yet)."""
-    pax = F.col("passenger_count")
-    keep = (F.col(LABEL) > 0) & pax.between(1, 6) & fares.inside_city()
-    return trips.where(keep).select(
+    return usable_trips(trips).select(
         "key", trip_distance_km().alias("distance_km"), "passenger_count",
         F.hour("pickup_datetime").alias("hour"), F.year("pickup_datetime").alias("year"),
         F.col(LABEL))

@@ -1,17 +1,15 @@
 """Incremental ingest of the raw station feed with Structured Streaming.
 
-Lines arrive as Parquet files in any order and batch size.  A stateful
-de-duplication on (file_name, line_no, line) makes a re-delivered line enter
-once, also across restarts.  Each micro-batch is parsed with the same
-expressions as the batch load and written by one ``foreachBatch`` sink under
-its batch id with overwrite, so a batch replayed after a failure replaces its
-own partial output instead of adding to it.
-
-The stored good lines form an append-only log; ``observations`` resolves it
-with the batch rule (one row per (file_name, line_no), the smallest good line
-if a key ever held two), so at any point the result equals the batch parse of
-the lines seen so far.  The checkpoint (offsets and de-duplication state)
-lives in the folder the caller names, which must be shared by the cluster.
+Lines arrive as Parquet files in any order and batch size.  Each micro-batch is parsed with the
+same expressions as the batch load and written by one ``foreachBatch`` sink under its batch id
+with overwrite, so a batch replayed after a failure replaces its own partial output instead of
+adding to it.  The query keeps no state.
+
+The stored good lines form an append-only log in which a line delivered again stands again.
+``observations`` resolves it with the batch rule (one row per (file_name, line_no), the smallest
+good line if a key ever held two), so at any point the result equals the batch parse of the lines
+seen so far.  The checkpoint (offsets) lives in the folder the caller names, which must be shared
+by the cluster.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from stratus.session import run_folder
 from stratus.sources import feed
 from stratus.sources.tables import FEED
 
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
                 file_pattern: str | None = None) -> DataFrame:
     """A streaming frame of feed lines read from the Parquet files in folder ``source``.
@@ -109,15 +108,18 @@ def _observation_schema(spark: SparkSession):
     return feed.parse_lines(empty).select("line", *feed.OBSERVATION_COLUMNS).schema
 
 
-def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest the feed table as a stream into a fresh output folder; return the loaded rows."""
-    run = run_folder(spark, "feed_stream_ingest")
+def feed_table_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The stored feed table as a streaming frame."""
     table = f"{base_dir.rstrip('/')}/{FEED}.parquet"
     files = spark.read.schema(feed.FEED_SCHEMA).parquet(table).inputFiles()
     if [x.rsplit("/", 1)[-1] for x in files] == [f"{FEED}.parquet"]:
         # A stream cannot start from a single file, only from the folder that holds it.
-        run_ingest(spark, base_dir, f"{run}/out", f"{run}/checkpoint",
-                   file_pattern=f"{FEED}.parquet")
-    else:
-        run_ingest(spark, table, f"{run}/out", f"{run}/checkpoint")
+        return feed_stream(spark, base_dir, max_files_per_trigger, f"{FEED}.parquet")
+    return feed_stream(spark, table, max_files_per_trigger)
+
+
+def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the feed table as a stream into a fresh output folder; return the loaded rows."""
+    run = run_folder(spark, "feed_stream_ingest")
+    ingest(feed_table_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint")
     return observations(spark, f"{run}/out")
