@@ -10,7 +10,7 @@ from conftest import duck, rows
 from stratus.compare import diff_rows
 from stratus.plans import (fares, fares_sql, feed, feed_sql, models, station_days,
                            station_days_sql, station_matching, station_matching_sql, stations,
-                           stations_sql, weather, weather_sql)
+                           stations_sql, trip_groups, trip_groups_sql, weather, weather_sql)
 from stratus.streaming import feed_stream
 
 
@@ -19,6 +19,7 @@ def _pairs():
     for modules, sql_module in (((weather,), weather_sql), ((stations,), stations_sql),
                                 ((station_matching,), station_matching_sql),
                                 ((station_days,), station_days_sql),
+                                ((trip_groups,), trip_groups_sql),
                                 ((fares, models), fares_sql),
                                 ((feed, feed_stream), feed_sql)):
         for name in dir(sql_module):
