@@ -67,13 +67,19 @@ def weather_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "weather_imputation")
     rows = with_climate(spark, base_dir, with_split(spark, base_dir)).select(
         "record_id", "split", "location", "climate", F.month("obs_date").alias("month"), *MEASUREMENTS)
-    long = rows.where("split = 'train'").unpivot(["location", "climate", "month"], MEASUREMENTS, "variable", "value")
-    counts = stored(spark, long.where(is_present("value")).groupBy("location", "climate", "month", "variable", "value")
+    rows = stored(spark, rows, f"{folder}/labelled")
+    train = rows.where("split = 'train'")
+    # The few large groups are counted per value first, so that no task meets all their rows.
+    counts = stored(spark, train.unpivot(["climate", "month"], MEASUREMENTS, "variable", "value")
+                    .where(is_present("value")).groupBy("climate", "month", "variable", "value")
                     .agg(F.count("*").alias("n")), f"{folder}/counts")
+    own = {c: nan_to_null(c) for c in MEASUREMENTS}
+    of_station = train.groupBy("location", "month").agg(*(
+        F.when(F.count(v) >= LEAST_FOR_MEDIAN, F.percentile(v, F.lit(0.5))).alias(c) for c, v in own.items()))
     groups = {"station": ("location", "month"), "region": ("climate", "month"), "all": ()}
     for name, keys in groups.items():
-        found = _medians(counts, *keys, least=LEAST_FOR_MEDIAN if keys else 1).select(
-            *keys, F.struct(*MEASUREMENTS).alias(f"_{name}"))
+        found = of_station if name == "station" else _medians(counts, *keys, least=LEAST_FOR_MEDIAN if keys else 1)
+        found = found.select(*keys, F.struct(*MEASUREMENTS).alias(f"_{name}"))
         if keys:
             rows = rows.join(found, list(keys), "left")
         else:  # one row
