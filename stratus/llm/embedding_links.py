@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 Each vector is turned by random sign flips and fast Hadamard transforms.  Its hash is the axis
-it then lies nearest to, and two such hashes name a bucket.  A vector enters its own bucket and
+it then lies nearest to, and a few such hashes name a bucket, more of them the more vectors there
+are.  A vector enters its own bucket and
 those of the next-nearest axes, in several independent tables.  Vectors that meet in a bucket
 are compared by their exact cosine, and each pair counts only in the first bucket it shares.
 """
@@ -17,8 +18,8 @@ from stratus.llm.components import connected_components, local_components
 from stratus.session import run_folder, ship_package
 from stratus.sources.tables import stored
 
-TABLES = 8
-PROBES = 3
+MEETINGS = 32  # with unrelated vectors, for each vector
+MOST_AXES = 5
 BLOCK_VECTORS = 4096
 
 
@@ -34,32 +35,51 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt(width)
 
 
-def bucket_codes(vectors: np.ndarray, tables: int, probes: int, seed: int = 7) -> np.ndarray:
+def bucket_codes(vectors: np.ndarray, tables: int, probes: int, axes: int = 2, seed: int = 7) -> np.ndarray:
     """Bucket numbers, ``tables`` x ``probes`` for each vector; the first probe is its own."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    width = _padded_width(vectors.shape[1])
     padded = np.zeros((len(vectors), width))
     padded[:, :vectors.shape[1]] = vectors
     random = np.random.default_rng(seed)
     codes = np.empty((len(vectors), tables, probes), np.int64)
     rows = np.arange(len(vectors))[:, None]
     for table in range(tables):
-        axes, heights = [], []
-        for _ in range(2):
+        best, loss = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+        for _ in range(axes):
             turned = padded
             for _ in range(3):
                 turned = hadamard(turned * random.choice([-1.0, 1.0], width))
             near = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :probes]
             height = turned[rows, near]
-            axes.append(near * 2 + (height < 0))
-            heights.append(np.abs(height))
-        # The probes are the pairs of axes that lose the least height.
-        a, b = (x.ravel() for x in np.indices((len(axes[0][0]), len(axes[1][0]))))
-        loss = (heights[0][:, :1] - heights[0])[:, a] + (heights[1][:, :1] - heights[1])[:, b]
-        best = np.argsort(loss, axis=1, kind="stable")[:, :probes]
-        codes[:, table] = (axes[0][rows, a[best]] * 2 * width + axes[1][rows, b[best]])
+            axis, height = near * 2 + (height < 0), np.abs(height)
+            # The probes are the combinations of axes that lose the least height.
+            lost = (loss[:, :, None] + (height[:, :1] - height)[:, None, :]).reshape(len(vectors), -1)
+            code = (best[:, :, None] * 2 * width + axis[:, None, :]).reshape(len(vectors), -1)
+            least = np.argsort(lost, axis=1, kind="stable")[:, :probes]
+            best, loss = code[rows, least], lost[rows, least]
+        codes[:, table] = np.resize(best, (len(vectors), probes)) if best.shape[1] < probes else best
     return codes
 
 
+def _padded_width(width: int) -> int:
+    return 1 << max(1, (width - 1).bit_length())
+
+
+def hash_plan(rows: int, width: int) -> tuple[int, int, int]:
+    """Tables, probes and axes that find the links of so many vectors.
+
+    A further axis multiplies the buckets, so that a vector meets few unrelated ones however many
+    there are.  Further tables and probes make up for the links it would lose.
+    """
+    axes = 2
+    while axes < MOST_AXES:
+        tables, probes = 4 * axes, axes + 1
+        if rows * tables * probes**2 <= MEETINGS * (2 * _padded_width(width)) ** axes:
+            break
+        axes += 1
+    return 4 * axes, axes + 1, axes
+
+
 def _usable(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Places and values of the vectors that have a direction."""
     places, vectors = [], []
@@ -73,7 +93,7 @@ def _usable(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.array(places, np.int64), vectors
 
 
-def _buckets(tables: int, probes: int):
+def _buckets(tables: int, probes: int, axes: int):
     names = ["label", "width", "id", "copies", "vector", "codes"]
 
     def run(batches):
@@ -83,7 +103,7 @@ def _buckets(tables: int, probes: int):
             for width in np.unique(widths):
                 of = np.flatnonzero(widths == width)
                 rows = batch.take(pa.array(places[of]))
-                codes = bucket_codes(np.stack([vectors[i] for i in of]), tables, probes)
+                codes = bucket_codes(np.stack([vectors[i] for i in of]), tables, probes, axes)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("label"), pa.array(np.full(len(of), width, np.int32)),
                      rows.column("id"), rows.column("copies"),
@@ -129,8 +149,9 @@ def _meet(threshold: float, probes: int):
 
 
 def similar_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                       label_col: str = "label", threshold: float = 0.93, tables: int = TABLES,
-                       probes: int = PROBES, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+                       label_col: str = "label", threshold: float = 0.93,
+                       plan: tuple[int, int, int] | None = None, block_vectors: int = BLOCK_VECTORS
+                       ) -> DataFrame:
     """Links between vectors of one label whose cosine is at least ``threshold``.
 
     Returns one row per vector: the id, ``n_links`` (other vectors linked directly),
@@ -139,6 +160,9 @@ def similar_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     non-finite component, links with nothing; nor do vectors of different length.  Equal
     vectors stand for one another in the search.  Ids must be unique; other columns are not
     looked at.
+
+    ``plan`` gives the tables, probes and axes of the hashes; by default they follow from the
+    number and length of the vectors.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -147,8 +171,10 @@ def similar_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     hashed = ["label", "vector"]
     groups = (rows.where("label is not null and vector is not null").groupBy(*hashed)
               .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    size = rows.agg(F.count("vector"), F.max(F.size("vector"))).first()
+    tables, probes, axes = plan or hash_plan(size[0], size[1] or 1)
     kind = rows.schema["label"].dataType.simpleString()
-    found = stored(spark, groups.mapInArrow(_buckets(tables, probes), (
+    found = stored(spark, groups.mapInArrow(_buckets(tables, probes, axes), (
         f"label {kind}, width int, id long, copies long, vector binary, codes array<long>")),
         run_folder(spark, "embeddings"))
     met = found.select("*", F.posexplode("codes").alias("bucket_table", "bucket")).withColumn(
