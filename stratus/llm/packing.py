@@ -1,10 +1,12 @@
 """Packing of tokenised documents into as few fixed-length training sequences as possible.
 
 Documents are dealt into groups of bounded size and packed there by best-fit decreasing.
-Dual feasible functions give a lower bound on the number of sequences any packing needs; a
-packing that meets it is certified.  While it is not met, all sequences with room left give up
-their documents, which are dealt anew across groups and packed again.  A round that saves
-nothing ends the search, and its packing is dropped.
+Dual feasible functions give a lower bound on the number of sequences any packing of a group
+needs; a group that meets its own bound is certified.  The sequences with room left in the other
+groups give up their documents, which are dealt anew among those groups and packed again.  Once
+that saves nothing, certified groups with gaps take part as well, as their last sequences can
+still be joined.  The search ends when the whole table meets its bound or a round of all groups
+saves nothing; the packing of a round without savings is dropped.
 """
 
 from __future__ import annotations
@@ -134,8 +136,9 @@ def _pack(capacity: int, turn: int):
         offset[order] = total - np.maximum.accumulate(np.where(first, total, 0))
         held = np.bincount(bins, length).astype(np.int64)
         group = pieces["group"][0].as_py()
-        place = {"sequence_id": (turn << 58) + (group << 24) + bins, "offset": offset,
-                 "room": capacity - held[bins]}
+        certified = len(held) == fewest_bins(*np.unique(length, return_counts=True), capacity)
+        place = {"sequence_id": (turn << 52) + (group << 24) + bins, "offset": offset,
+                 "room": capacity - held[bins], "certified": np.full(len(bins), certified)}
         for name, values in place.items():
             pieces = pieces.append_column(name, pa.array(values))
         return pieces.drop_columns(["group"])
@@ -165,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
         dealt = rows.select(*plan, F.pmod(F.xxhash64("id", "piece", F.lit(turn)), F.lit(groups))
                             .alias("group"))
         schema = dealt.drop("group").schema.add("sequence_id", "long").add("offset", "long") \
-            .add("room", "long")
+            .add("room", "long").add("certified", "boolean")
         return stored(spark, dealt.groupBy("group").applyInArrow(_pack(capacity, turn), schema),
                       f"{folder}/{turn}")
 
@@ -175,17 +178,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     sizes = pieces.groupBy("length").count().collect()  # at most one row for each length
     bound = fewest_bins([x[0] for x in sizes], [x[1] for x in sizes], capacity)
     open_part = packed(pieces, 0)
-    done, turn = [], 0
+    done, turn, everyone = [], 0, False
     whole = sequences(open_part)
     while whole > bound:
         turn += 1
-        loose = open_part.where("room > 0")
+        reopened = (F.col("room") > 0) & (F.lit(everyone) | ~F.col("certified"))
+        loose = open_part.where(reopened)
         again = packed(loose, turn)
         saved = sequences(loose) - sequences(again)
-        if saved <= 0:
+        if saved > 0:
+            done.append(open_part.where(~reopened & (F.col("room") == 0)))
+            kept = open_part.where(~reopened & (F.col("room") > 0))
+            open_part, whole = again.unionByName(kept), whole - saved
+        elif everyone:
             break
-        done.append(open_part.where("room = 0"))
-        open_part, whole = again, whole - saved
+        else:
+            everyone = True
     for part in done:
         open_part = open_part.unionByName(part)
-    return open_part.drop("room").withColumnRenamed("id", id_col)
+    return open_part.drop("room", "certified").withColumnRenamed("id", id_col)
