@@ -46,7 +46,8 @@ def repeated_line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``id``, ``digest`` (a hash of the text, for ids that repeat), ``line`` (number of the
     first line, blank lines not counted) and ``name``, the place of the first copy.  Lines are
-    compared without white space around them.  Earlier means a smaller id, then a smaller line.
+    compared without white space around them.  Earlier means a smaller id, then a smaller line, and
+    within a document a place at least ``min_lines`` lines before, so that first copies stay whole.
     """
     lines = (docs.where(F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"),
@@ -60,7 +61,9 @@ def repeated_line_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         step = min(length, min_lines - length)  # the last step may overlap
         found = _extended(found, step)
         length += step
-    return found.where(F.struct(*_PLACE) != F.col("name"))
+    # A run that overlaps its own first copy is no later copy.
+    own = (F.col("id") == F.col("name.id")) & (F.col("digest") == F.col("name.digest"))
+    return found.where(~own | (F.col("line") - F.col("name.line") >= min_lines))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
