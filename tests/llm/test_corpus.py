@@ -14,7 +14,7 @@ import pytest
 
 from stratus.llm import jaccard_join
 from stratus.llm.components import local_components
-from stratus.llm.embedding_links import similar_embeddings
+from stratus.llm.embedding_links import MEETINGS, bucket_codes, hash_plan, similar_embeddings
 from stratus.llm.exact_copies import exact_copies
 from stratus.llm.jaccard_join import similar_documents
 from stratus.llm.language import identify_languages, train_language_model
@@ -202,6 +202,39 @@ def test_best_fit_keeps_capacity_and_bound():
         assert fewest_bins(*np.unique(length, return_counts=True), 100) <= len(used)
 
 
+def test_uncertified_groups_exchange_documents(spark):
+    # Words of one letter are one token each, so texts have chosen lengths: 6, 7, 9 and 14 of 20 ids.
+    sizes = [6] * 90 + [7] * 60 + [9] * 45 + [14] * 30
+    docs = spark.createDataFrame([(i, " a" * (n - 1)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    used = {}
+    for group in (25, 1_000):
+        places = pack_documents(docs, path, capacity=20, group_pieces=group).collect()
+        assert sorted(p.length for p in places) == sorted(sizes)
+        held = Counter()
+        for p in places:
+            held[p.sequence_id] += p.length
+        assert max(held.values()) <= 20
+        used[group] = len(held)
+    assert fewest_bins(*np.unique(sizes, return_counts=True), 20) <= used[1_000] <= used[25] <= used[1_000] + 2
+
+
+def test_unrelated_vectors_rarely_meet():
+    rng = np.random.default_rng(2)
+    one = rng.normal(size=(1_500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    away = rng.normal(size=one.shape)
+    away -= (away * one).sum(axis=1, keepdims=True) * one
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    for rows in (2_000, 50_000, 10**7):
+        tables, probes, axes = hash_plan(rows, 64)
+        a, b = (bucket_codes(x, tables, probes, axes) for x in (one, near))
+        assert (a[:, :, :, None] == b[:, :, None, :]).any((1, 2, 3)).mean() > 0.99
+        assert rows * tables * probes**2 / 128**axes <= MEETINGS
+        met = (a[:, :, :, None] == np.roll(a, 1, axis=0)[:, :, None, :]).sum() / len(a)
+        assert met < 0.05
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "x y", ""),
              (5, "http://c/", "z" * 5_000), (6, "http://d/", "\r\n\r\nWARC/1.1\r\n\r\n")]
@@ -264,7 +297,24 @@ def test_later_copies_of_line_runs_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("name", F.lit(1))
     got = by_id(remove_repeated_lines(docs), "text", "lines_removed", "name")
     assert got == {1: ("a\nb\nc\n\nd", 0, 1), 2: ("x\ny", 2, 1), 3: ("a\nz\nb", 0, 1), 4: ("", 4, 1),
-                   5: (None, 0, 1), 6: ("q", 3, 1)}
+                   5: (None, 0, 1), 6: ("q\nq", 2, 1)}
+
+
+def test_line_runs_match_plain_search(spark):
+    rng = random.Random(6)
+    docs = [[rng.choice("abcdefgh") for _ in range(rng.randint(0, 14))] for _ in range(60)]
+    docs += [docs[3]] * 3 + [["a"] * 7, ["x", "y"] * 4]
+    for size in (2, 3, 5):
+        first, want = {}, {}
+        for i, lines in enumerate(docs):
+            gone = set()
+            for at in range(len(lines) - size + 1):
+                where, start = first.setdefault(tuple(lines[at:at + size]), (i, at))
+                if where < i or at - start >= size:
+                    gone |= set(range(at, at + size))
+            want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+        rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+        assert by_id(remove_repeated_lines(rows, min_lines=size), "text", "lines_removed") == want
 
 
 def test_raking_meets_targets_and_draws_follow(spark):
