@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm import wordarrays as wa
+from stratus.llm.tokens import forget_vocabularies
 from stratus.session import ship_package
 
 UNKNOWN = "und"
@@ -24,7 +25,7 @@ TABLE_BITS = 17
 MAX_TRAINING_DOCS = 20_000
 LEAST_DOCS = 100
 SWITCH_PENALTY = 8.0
-PART_BYTES = 12 << 20
+PART_BYTES = 6 << 20
 _SIZES = (2, 3, 4)
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -207,6 +208,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 
     def run(batches):
+        forget_vocabularies()
         model = sent.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in (part for whole in batches for part in _parts(whole)):

@@ -260,6 +260,12 @@ def _opened(kind: str, content: bytes, single: bytes, ids: bytes, special_as_tex
                       special_as_text)
 
 
+def forget_vocabularies() -> None:
+    """Free the tokenizers that a reused Python worker still holds from an earlier job."""
+    _opened.cache_clear()
+    wa.release_memory()
+
+
 def vocabulary_sender(docs: DataFrame, path: str, special_as_text: bool = False):
     """A broadcast of the tokenizer file with its proven single tokens (a few MB whatever the data)."""
     kind, content = read_vocabulary(path)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,16 +52,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, length: int) -> np.ndarray:
-    """Powers of ``base`` modulo the prime, by doubling."""
-    out = np.ones(length, np.uint64)
-    done = 1
-    while done < length:
-        step = np.uint64(pow(base, done, _PRIME))
-        out[done:2 * done] = out[:done][:length - done] * step % np.uint64(_PRIME)
-        done *= 2
-    return out
+    """The first powers of ``base`` modulo the prime; a worker keeps the longest list it needed."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < length:
+        known = np.ones(max(BLOCK_BYTES * 2, 1 << (length - 1).bit_length()), np.uint64)
+        done = 1
+        while done < len(known):  # by doubling
+            known[done:2 * done] = known[:done] * np.uint64(pow(base, done, _PRIME)) % np.uint64(_PRIME)
+            done *= 2
+        _POWERS[base] = known
+    return known[:length]
 
 
 def _folded(values: np.ndarray) -> np.ndarray:
@@ -77,20 +80,20 @@ def range_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     polynomials modulo a prime.  Modulo a power of two, texts made of two alternating patterns
     would collide whatever the base.
     """
-    length = max(BLOCK_BYTES * 2, 1 << len(values).bit_length())
+    length = len(values)
     total = np.zeros(len(values) + 1, np.uint64)
     found = (end - start).astype(np.uint64) << np.uint64(31)
     for shift, base in ((0, _BASES[0]), (32, _BASES[1])):
         if values.dtype == np.uint8:
-            part = _powers(base, length)[:len(values)] * values
+            part = _powers(base, length) * values
             if len(values) >> 24:  # the sum of more bytes could overflow
                 part = _folded(part)
         else:
             part = (values >> np.uint64(shift)) & np.uint64(_PRIME)
-            part = _folded(part * _powers(base, length)[:len(values)])
+            part = _folded(part * _powers(base, length))
         np.cumsum(part, out=total[1:])
         run = _folded(_folded(total[end] - total[start]))
-        run = _folded(_folded(run * _powers(pow(base, -1, _PRIME), length)[start]))
+        run = _folded(_folded(run * _powers(pow(base, -1, _PRIME), length + 1)[start]))
         found = mixed(found ^ np.where(run >= _PRIME, run - np.uint64(_PRIME), run))
     return found
 
