@@ -267,11 +267,25 @@ def forget_vocabularies() -> None:
 
 
 def vocabulary_sender(docs: DataFrame, path: str, special_as_text: bool = False):
-    """A broadcast of the tokenizer file with its proven single tokens (a few MB whatever the data)."""
+    """A broadcast of the tokenizer file with its proven single tokens (a few MB whatever the data).
+
+    One task finds the single tokens, as the driver would keep the memory of a loaded tokenizer.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
     kind, content = read_vocabulary(path)
-    single, ids = Vocabulary(kind, content, special_as_text=special_as_text).single_tokens()
-    return docs.sparkSession.sparkContext.broadcast(
-        (kind, content, single.tobytes(), ids.tobytes(), special_as_text))
+    sent = spark.sparkContext.broadcast((kind, content))
+
+    def prove(batches):
+        for _ in batches:
+            single, ids = Vocabulary(*sent.value, special_as_text=special_as_text).single_tokens()
+            yield pa.RecordBatch.from_arrays([pa.array([single.tobytes()]), pa.array([ids.tobytes()])],
+                                             ["single", "ids"])
+            wa.release_memory()
+
+    found = spark.range(0, 1, 1, 1).mapInArrow(prove, "single binary, ids binary").first()
+    return spark.sparkContext.broadcast(
+        (kind, content, bytes(found.single), bytes(found.ids), special_as_text))
 
 
 def token_count(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Column:
