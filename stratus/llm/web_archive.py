@@ -27,6 +27,7 @@ from stratus.sources.tables import stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 128 << 20
+READ_BYTES = 8 << 20  # compressed bytes that one task reads back
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = ("record_id long, bundle string, frame int, frame_offset long, frame_length long, "
@@ -37,6 +38,14 @@ _PLACES = pa.schema([("record_id", pa.int64()), ("bundle", pa.string()), ("frame
                      ("record_offset", pa.int64()), ("record_length", pa.int64())])
 
 
+def arrow_address(folder: str) -> str:
+    """The address by which Arrow knows a folder that Spark calls by a name of its own."""
+    for known, same in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if folder.startswith(known):
+            return same + folder.removeprefix(known).lstrip("/")
+    return folder
+
+
 def payload_digest(payload: bytes) -> str:
     """Upper-case base32 of the SHA-1 of a payload."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -79,7 +88,7 @@ class BundleWriter:
     def __init__(self, folder: str, frame_bytes: int):
         import zstandard
 
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = fs.FileSystem.from_uri(arrow_address(folder))
         self.name = f"{uuid.uuid4().hex}.warc.zst"
         self.file = system.open_output_stream(f"{path}/{self.name}", compression=None)
         self.packer = zstandard.ZstdCompressor(level=3)
@@ -151,7 +160,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     decided = (rows.withColumn("digest", F.sha1("payload")).join(revisits, ["id", "digest"], "left")
                .select("id", "url", "payload", "refers_to"))
 
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = fs.FileSystem.from_uri(arrow_address(folder))
     system.create_dir(f"{path}/bundles", recursive=True)
 
     def placed(index: list[tuple]) -> pa.RecordBatch:
@@ -187,7 +196,10 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     if record_ids is not None:
         index = index.join(record_ids.select(F.col(record_ids.columns[0]).alias("record_id"))
                            .distinct(), "record_id", "left_semi")
-    frames = index.groupBy("bundle", "frame").agg(
+    # The index is small, so the planner would give all frames to one task.
+    size = (index.groupBy("bundle", "frame").agg(F.first("frame_length").alias("size"))
+            .agg(F.sum("size")).first()[0] or 0)
+    frames = index.repartition(-(-size // READ_BYTES) or 1, "bundle", "frame").groupBy("bundle", "frame").agg(
         F.first("frame_offset").alias("at"), F.first("frame_length").alias("size"),
         F.collect_list("record_offset").alias("records"))  # a frame holds about 1 MB
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -201,7 +213,7 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     def read(batches):
         import zstandard
 
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = fs.FileSystem.from_uri(arrow_address(folder))
         for batch in batches:
             for row in batch.to_pylist():
                 with system.open_input_file(f"{path}/bundles/{row['bundle']}") as file:

@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stratus.llm import jaccard_join
+from stratus.llm import jaccard_join, web_archive
 from stratus.llm.components import local_components
 from stratus.llm.embedding_links import MEETINGS, bucket_codes, hash_plan, similar_embeddings
 from stratus.llm.exact_copies import exact_copies
@@ -235,6 +235,23 @@ def test_unrelated_vectors_rarely_meet():
         assert met < 0.05
 
 
+def test_archive_is_read_back_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "READ_BYTES", 2_000)
+    rng = random.Random(3)
+    pages = [(i, "http://a/", "".join(rng.choices("abcdefgh", k=2_000))) for i in range(60)]
+    folder = run_folder(spark, "archive-test")
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, frame_bytes=2_000)
+    back = read_archive(spark, folder)
+    tasks = back.select("page_id", F.col("payload").cast("string"), F.spark_partition_id()).collect()
+    assert sorted(r[:2] for r in tasks) == [(i, x) for i, _, x in pages]
+    assert len({r[2] for r in tasks}) > 10
+
+
+def test_addresses_of_cloud_folders():
+    assert [web_archive.arrow_address(x) for x in ("s3a://b/c", "dbfs:/x/y", "dbfs:///x", "file:///t", "/t")] == [
+        "s3://b/c", "/dbfs/x/y", "/dbfs/x", "file:///t", "/t"]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None), (4, "x y", ""),
              (5, "http://c/", "z" * 5_000), (6, "http://d/", "\r\n\r\nWARC/1.1\r\n\r\n")]
